@@ -47,14 +47,13 @@ def games_in_categories(games: DataFrame, catalog: DataFrame, providers: DataFra
                  .select("game_id", "provider_id", "category"))
 
 
-def eligible_games(catalog: DataFrame, providers: DataFrame, blocked: DataFrame,
+def eligible_games(catalog: DataFrame, blocked: DataFrame,
                    categories=NEVER_RECOMMENDED_CATEGORIES) -> DataFrame:
     """Catalog games that may be recommended: provider not blocked, and the
-    provider's category not among ``categories``."""
-    bad_provs = providers.filter(F.col("category").isin(*categories)).select("provider_id")
-    return (catalog.select("game_id", "provider_id")
+    game's own catalog category not among ``categories``."""
+    return (catalog.filter(~F.col("category").isin(*categories))
+                   .select("game_id", "provider_id")
                    .join(blocked_provider_ids(blocked), "provider_id", "left_anti")
-                   .join(bad_provs, "provider_id", "left_anti")
                    .select("game_id"))
 
 

@@ -112,3 +112,62 @@ def to_long(wide: DataFrame, id_cols, slot_prefix: str, n_slots: int, slot_col:
     pairs = F.array(*[F.struct(F.lit(i).alias("s"), F.col(c).alias("v")) for i, c in enumerate(cols, start=1)])
     return wide.select(*id_cols, F.inline(pairs)).select(
         *id_cols, F.col("s").cast("int").alias(slot_col), F.col("v").alias(item_col))
+
+
+def candidate_scores(history: DataFrame, neighbors: DataFrame, user_cols, agg: str = "max") -> DataFrame:
+    """Score each neighbour of a user's played games by its best similarity.
+
+    ``history`` is (user..., game_id); ``neighbors`` is (game_id, neighbor_id,
+    sim). ``agg="min"`` takes the smallest value instead, for distances. The
+    neighbour table has a bounded number of rows per game, so a game played
+    by very many users only multiplies its own few neighbour rows; adaptive
+    skew handling splits that key if the join is not broadcast.
+    """
+    fn = F.max if agg == "max" else F.min
+    return (history.select(*user_cols, "game_id").join(neighbors.select("game_id", "neighbor_id", "sim"), "game_id")
+                   .groupBy(*user_cols, "neighbor_id").agg(fn("sim").alias("score"))
+                   .withColumnRenamed("neighbor_id", "game_id"))
+
+
+def rank_candidates(cands: DataFrame, user_cols, k: int, ascending: bool = False) -> DataFrame:
+    """Best ``k`` candidates per user: rounded score, then game id."""
+    order = F.round("score", 6).asc() if ascending else score_desc("score")
+    return keep_top(cands, list(user_cols), [order, "game_id"], k).select(
+        *user_cols, F.col("rank").cast("int"), "game_id", "score")
+
+
+def rerank_by_value(cands: DataFrame, values: DataFrame, user_cols, value_col: str, k: int,
+                    out_col: str = "own") -> DataFrame:
+    """Candidates reordered by a per-user value (0 when absent), then by their
+    incoming rank; ``k`` kept."""
+    rows = cands.join(values.select(*user_cols, "game_id", value_col), list(user_cols) + ["game_id"], "left")
+    zero = F.lit(0).cast(values.schema[value_col].dataType)
+    rows = rows.withColumn(out_col, F.coalesce(F.col(value_col), zero))
+    return keep_top(rows.withColumnRenamed("rank", "_in_rank"), list(user_cols),
+                    [F.col(out_col).desc(), "_in_rank", "game_id"], k).select(
+        *user_cols, F.col("rank").cast("int"), "game_id", out_col)
+
+
+def vote(lists_: list[DataFrame], user_cols, k: int) -> DataFrame:
+    """Games named by most lists per user; ties by best rank in any list, then id."""
+    rows = None
+    for df in lists_:
+        part = df.select(*user_cols, "game_id", "rank")
+        rows = part if rows is None else rows.unionByName(part)
+    votes = rows.groupBy(*user_cols, "game_id").agg(F.count(F.lit(1)).cast("int").alias("votes"),
+                                                    F.min("rank").alias("best_rank"))
+    return keep_top(votes, list(user_cols), [F.col("votes").desc(), "best_rank", "game_id"], k).drop("rank")
+
+
+def positional_backfill(lists_long: DataFrame, user_cols, hot: Column, k: int) -> DataFrame:
+    """Lists of length m followed by hot ranks m+1..k at their own rank.
+
+    Hot games are not checked against the list or the history; users with an
+    empty list get nothing.
+    """
+    arrs = ordered_array(lists_long, user_cols, "rank", "game_id", "listed")
+    m = F.size("listed")
+    tail = F.slice(hot, m + 1, F.greatest(F.lit(k) - m, F.lit(0)))
+    rows = arrs.select(*user_cols, F.concat("listed", F.when(m < k, tail).otherwise(
+        F.array().cast("array<int>"))).alias("_items"), m.alias("_n_listed"))
+    return explode_ranked(rows, user_cols, "_items", "_n_listed", "game_id")

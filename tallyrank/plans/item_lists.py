@@ -176,24 +176,25 @@ def energy_rank(spark: SparkSession, tables: str, share: float = 0.9) -> DataFra
     return spark.createDataFrame([(k, total, at_k)], "k int, total_energy double, share_at_k double")
 
 
-def publish_similar_item_lists(spark: SparkSession, tables: str, target_root: str, environment: str,
-                               snapshot: dt.date, retention_days: int = cal.RETENTION_DAYS,
-                               strict: bool = True) -> int:
+def publish_similar_item_lists(spark: SparkSession, tables: str, database: str, log_path: str,
+                               environment: str, snapshot: dt.date,
+                               retention_days: int = cal.RETENTION_DAYS, strict: bool = True) -> int:
     """The nightly item-list job: audit inputs, build, publish the day's
-    snapshot (replacing a rerun), expire old snapshots and log the run."""
-    from tallyrank.plans.audits import audit_inputs_frame, expire_partitions
+    snapshot into ``<database>.item_lists_<environment>`` (replacing a rerun),
+    expire old snapshots and log the run as ``Completed:<rows>``."""
+    from tallyrank.plans.audits import audit_inputs_frame
     t = Tables(spark, tables)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log_path = f"{target_root}/run_log"
     failed = audit_inputs_frame(t).filter(~F.col("passed")).collect()
     if failed and strict:
         sinks.log_run(spark, log_path, "item_lists", environment, started, started, None,
                       "input audit failed: " + ", ".join(r["check"] for r in failed))
         raise RuntimeError(f"input audit failed: {failed}")
-    wide = wide_item_lists(t).withColumn("environment", F.lit(environment))
-    target = f"{target_root}/item_lists_{environment}"
-    n = sinks.publish_snapshot(wide, target, snapshot)
-    expire_partitions(spark, target, snapshot, retention_days)
+    wide = wide_item_lists(t).select(F.lit(environment).alias("environment"), "provider_id", "game_code",
+                                     *TOP_COLS, F.lit(snapshot).cast("date").alias("snapshot"))
+    target = f"{database}.item_lists_{environment}"
+    n = sinks.publish_to_table(wide, target, ["snapshot"])
+    sinks.drop_old_partitions(spark, target, snapshot, retention_days)
     sinks.log_run(spark, log_path, "item_lists", environment,
                   dt.datetime.combine(snapshot, dt.time()), started, n)
     return n

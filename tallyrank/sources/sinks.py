@@ -58,6 +58,62 @@ def publish_snapshot(df: DataFrame, path: str, snapshot: dt.date, col: str = "sn
     return n
 
 
+def scratch_database(spark: SparkSession, name: str = "scratch") -> str:
+    """A fresh catalog database located below the shared checkpoint root.
+
+    Managed tables created in it keep their files there, and Spark removes a
+    partition's files when the partition is dropped.
+    """
+    db = f"tallyrank_{name}_{uuid.uuid4().hex[:10]}"
+    location = os.path.join(checkpoint_root(spark), "tables", db)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+    return db
+
+
+def publish_to_table(df: DataFrame, table: str, partition_cols) -> int:
+    """Publish rows into a partitioned catalog table, replacing only the
+    partitions the rows belong to; the table is created on first use.
+
+    Returns the number of rows published.
+    """
+    spark = df.sparkSession
+    rows = df.persist()
+    try:
+        n = rows.count()
+        if not spark.catalog.tableExists(table):
+            rows.write.partitionBy(*partition_cols).saveAsTable(table)
+        else:
+            ordered = rows.select(*spark.table(table).columns)
+            prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+            try:
+                ordered.write.insertInto(table, overwrite=True)
+            finally:
+                spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    finally:
+        rows.unpersist()
+    return n
+
+
+def drop_old_partitions(spark: SparkSession, table: str, as_of: dt.date, days: int,
+                        col: str = "snapshot") -> list[str]:
+    """Drop the date partitions ``col <= as_of - days`` of a catalog table.
+
+    A negative ``days`` drops nothing. The partition list is metadata, one
+    entry per date.
+    """
+    if days < 0:
+        return []
+    cutoff = as_of - dt.timedelta(days=days)
+    dropped = []
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        value = dict(kv.split("=", 1) for kv in spec.split("/"))[col]
+        if dt.date.fromisoformat(value) <= cutoff:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({col} = DATE'{value}')")
+            dropped.append(value)
+    return dropped
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """A small metric or tuning table as one CSV file with a header."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
