@@ -4,8 +4,8 @@ Each constant states what the job of the same name returns; tests compare the
 Spark jobs with them.
 """
 
-from tallyrank.plans.training_sql import (FACTS, MULTI_GAME_USERS_SQL, POSITIVE_STATS_SQL, TEST_PAIRS_SQL,
-                                          TEST_WINDOW, TRAIN_DAY_MULTI_GAME_SQL)
+from tallyrank.plans.training_sql import (FACTS, MULTI_GAME_USERS_SQL, POSITIVE_STATS_SQL, TEST_PAIRS,
+                                          TEST_WINDOW, TRAIN_DAY_MULTI_GAME)
 
 
 def _top_by_amount(stats: str) -> str:
@@ -31,8 +31,8 @@ def _labelled(lists: str) -> str:
     return f"""
 SELECT l.site_id, l.account, l.rank, l.game_id, t.game_id IS NOT NULL AS hit
 FROM ({lists}) l
-LEFT JOIN ({TEST_PAIRS_SQL}) t ON t.site_id = l.site_id AND t.account = l.account AND t.game_id = l.game_id
-WHERE EXISTS (SELECT 1 FROM ({TEST_PAIRS_SQL}) u WHERE u.site_id = l.site_id AND u.account = l.account)
+LEFT JOIN ({TEST_PAIRS}) t ON t.site_id = l.site_id AND t.account = l.account AND t.game_id = l.game_id
+WHERE EXISTS (SELECT 1 FROM ({TEST_PAIRS}) u WHERE u.site_id = l.site_id AND u.account = l.account)
 """
 
 
@@ -60,7 +60,7 @@ SELECT site_id, account, game_id,
      + 0.5 * CASE WHEN max(active_days) OVER () = min(active_days) OVER () THEN 0.0
                   ELSE CAST(active_days - min(active_days) OVER () AS DOUBLE)
                        / CAST(max(active_days) OVER () - min(active_days) OVER () AS DOUBLE) END AS rel
-FROM ({TEST_PAIRS_SQL})
+FROM ({TEST_PAIRS})
 """
 
 
@@ -68,7 +68,7 @@ def _ndcg(lists: str) -> str:
     return f"""
 WITH l AS (SELECT l.*, coalesce(r.rel, 0.0) AS rel FROM ({lists}) l
            LEFT JOIN ({TEST_RELEVANCE}) r ON r.site_id = l.site_id AND r.account = l.account AND r.game_id = l.game_id
-           WHERE EXISTS (SELECT 1 FROM ({TEST_PAIRS_SQL}) u WHERE u.site_id = l.site_id AND u.account = l.account)),
+           WHERE EXISTS (SELECT 1 FROM ({TEST_PAIRS}) u WHERE u.site_id = l.site_id AND u.account = l.account)),
 g AS (SELECT *, row_number() OVER (PARTITION BY site_id, account ORDER BY rel DESC) AS ideal FROM l)
 SELECT site_id, account, sum((pow(2, rel) - 1) / log2(rank + 1)) AS dcg,
        sum((pow(2, rel) - 1) / log2(ideal + 1)) AS idcg,
@@ -82,7 +82,7 @@ def _precision(lists: str) -> str:
     return f"""
 SELECT count(*) AS n_rows, count(t.game_id) AS n_hits, CAST(count(t.game_id) AS DOUBLE) / count(*) AS precision
 FROM ({lists}) l
-LEFT JOIN ({TEST_PAIRS_SQL}) t ON t.site_id = l.site_id AND t.account = l.account AND t.game_id = l.game_id
+LEFT JOIN ({TEST_PAIRS}) t ON t.site_id = l.site_id AND t.account = l.account AND t.game_id = l.game_id
 """
 
 
@@ -90,7 +90,7 @@ def _recall(lists: str) -> str:
     return f"""
 SELECT t.site_id, t.account, CAST(count(*) AS INTEGER) AS n_test, CAST(count(l.game_id) AS INTEGER) AS n_hit,
        CAST(count(l.game_id) AS DOUBLE) / count(*) AS recall
-FROM ({TEST_PAIRS_SQL}) t
+FROM ({TEST_PAIRS}) t
 LEFT JOIN ({lists}) l ON l.site_id = t.site_id AND l.account = t.account AND l.game_id = t.game_id
 WHERE EXISTS (SELECT 1 FROM ({lists}) u WHERE u.site_id = t.site_id AND u.account = t.account)
 GROUP BY t.site_id, t.account
@@ -112,15 +112,15 @@ PRECISION_AT_12_SQL = _precision(HISTORY_LISTS_SQL)
 RECALL_AT_12_SQL = _recall(HISTORY_LISTS_SQL)
 
 COLD_USERS_SQL = f"""
-SELECT DISTINCT site_id, account FROM ({TEST_PAIRS_SQL}) t
-WHERE NOT EXISTS (SELECT 1 FROM ({TRAIN_DAY_MULTI_GAME_SQL}) d WHERE d.site_id = t.site_id AND d.account = t.account)
+SELECT DISTINCT site_id, account FROM ({TEST_PAIRS}) t
+WHERE NOT EXISTS (SELECT 1 FROM ({TRAIN_DAY_MULTI_GAME}) d WHERE d.site_id = t.site_id AND d.account = t.account)
 """
 
-COLD_START_LISTS_SQL = _hot_for(COLD_USERS_SQL, TRAIN_DAY_MULTI_GAME_SQL)
+COLD_START_LISTS_SQL = _hot_for(COLD_USERS_SQL, TRAIN_DAY_MULTI_GAME)
 AUC_COLD_SQL = _auc(COLD_START_LISTS_SQL)
 
 AUC_OVERALL_SQL = f"""
-WITH warm AS ({_auc(_top_by_amount(TRAIN_DAY_MULTI_GAME_SQL))}),
+WITH warm AS ({_auc(_top_by_amount(TRAIN_DAY_MULTI_GAME))}),
 cold AS ({AUC_COLD_SQL})
 SELECT (SELECT count(*) FROM warm) AS n_warm, (SELECT count(*) FROM cold) AS n_cold,
        (SELECT avg(auc) FROM (SELECT auc FROM warm UNION ALL SELECT auc FROM cold)) AS auc
@@ -148,7 +148,7 @@ UNION ALL SELECT 'hot', 'recall', (SELECT avg(recall) FROM ({_recall('SELECT * F
 
 RESTRICT_TO_VOCABULARY_SQL = f"""
 SELECT t.site_id, t.account, t.game_id, t.amount, CAST(g.game_idx AS INTEGER) AS game_idx
-FROM ({TEST_PAIRS_SQL}) t
+FROM ({TEST_PAIRS}) t
 JOIN (SELECT game_id, dense_rank() OVER (ORDER BY game_id) - 1 AS game_idx
       FROM (SELECT DISTINCT game_id FROM ({MULTI_GAME_USERS_SQL}))) g ON g.game_id = t.game_id
 """

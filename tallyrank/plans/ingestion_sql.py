@@ -10,10 +10,13 @@ SELECT w.*, w.bet_time - to_hours(p.utc_offset_hours) AS bet_time_utc
 FROM wagers w JOIN providers p ON p.provider_id = w.provider_id
 """
 
-# The earliest delivery of each wager.
+# The earliest delivery of each wager; equal arrival times are ordered by the
+# remaining columns, nulls first.
 FIRST_DELIVERY = """
 SELECT * EXCLUDE (r, n_deliveries), n_deliveries FROM (
-  SELECT *, row_number() OVER (PARTITION BY wager_id ORDER BY loaded_at) AS r,
+  SELECT *, row_number() OVER (PARTITION BY wager_id ORDER BY loaded_at, provider_id NULLS FIRST,
+                               site_id NULLS FIRST, account NULLS FIRST, game_id NULLS FIRST, bet_time NULLS FIRST,
+                               stake NULLS FIRST, payout NULLS FIRST) AS r,
          count(*) OVER (PARTITION BY wager_id) AS n_deliveries
   FROM wagers)
 WHERE r = 1
@@ -25,11 +28,11 @@ FROM ({_UTC})
 WHERE bet_time_utc >= TIMESTAMP '2024-03-06 00:00:00' AND bet_time_utc < TIMESTAMP '2024-03-13 00:00:00'
 """
 
-UTC_BET_TIMES_SQL = """
+UTC_BET_TIMES_SQL = f"""
 SELECT f.wager_id, f.provider_id, f.bet_time - to_hours(p.utc_offset_hours) AS bet_time_utc,
        CAST(f.bet_time - to_hours(p.utc_offset_hours) AS DATE) AS utc_date,
        CAST(f.bet_time - to_hours(p.utc_offset_hours) AS DATE) <> CAST(f.bet_time AS DATE) AS crosses_day
-FROM (SELECT DISTINCT wager_id, provider_id, bet_time FROM wagers) f
+FROM ({FIRST_DELIVERY}) f
 JOIN providers p ON p.provider_id = f.provider_id
 """
 

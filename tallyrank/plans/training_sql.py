@@ -43,8 +43,8 @@ QUALIFY count(*) OVER (PARTITION BY site_id, account) >= 2
 USER_GAME_STATS_SQL = _stats(TRAIN_WINDOW)
 POSITIVE_STATS_SQL = _positive(TRAIN_WINDOW)
 MULTI_GAME_USERS_SQL = _multi_game(TRAIN_WINDOW)
-TRAIN_DAY_MULTI_GAME_SQL = _multi_game(TRAIN_DAY_WINDOW)
-TEST_PAIRS_SQL = f"SELECT * FROM ({_stats(TEST_WINDOW)}) WHERE amount > 0"
+TRAIN_DAY_MULTI_GAME = _multi_game(TRAIN_DAY_WINDOW)
+TEST_PAIRS = f"SELECT * FROM ({_stats(TEST_WINDOW)}) WHERE amount > 0"
 
 EXCLUDE_BLOCKED_GAMES_SQL = f"""
 SELECT s.* FROM ({POSITIVE_STATS_SQL}) s
