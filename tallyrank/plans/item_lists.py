@@ -158,8 +158,12 @@ def similar_item_lists(spark: SparkSession, tables: str, k: int = 10, cutoff: fl
 
 def truncated_svd(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """Leading singular values of the newest play-count matrix."""
+    import numpy as np
     sigma = similarity.gram_spectrum(matrix_of(Tables(spark, tables)), MEMBER)
-    tol = (sigma[0] if len(sigma) else 0.0) * 1e-9
+    # The spectrum comes from the Gram matrix, whose rounding error is about
+    # eps x sigma_max² per entry; singular values below the square root of
+    # that scale are numerically zero.
+    tol = (sigma[0] if len(sigma) else 0.0) * 10 * np.sqrt(max(len(sigma), 1) * np.finfo(float).eps)
     keep = [float(s) for s in sigma if s > tol][:k]
     return spark.createDataFrame([(i + 1, s) for i, s in enumerate(keep)], "rank int, sigma double")
 

@@ -71,7 +71,11 @@ def hourly_updates(deliveries: DataFrame, providers: DataFrame, lateness_hours:
 
 
 def late_deliveries(deliveries: DataFrame, providers: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Deliveries that arrived too long after their hour ended."""
+    """Deliveries that arrived too long after their hour ended.
+
+    A wager whose first delivery is late is dropped from the roll-up and
+    shows up here; late redeliveries of wagers already counted show up too.
+    """
     rows = judged_deliveries(deliveries, providers, lateness_hours).filter(~F.col("on_time"))
     return rows.select("wager_id", "provider_id", "site_id", "account", "game_id", "bet_time_utc",
                        "hour_end", "stake", "loaded_at")
