@@ -66,19 +66,19 @@ def relevance_of_test(t: Tables) -> DataFrame:
 
 
 def model_scores(lists_: DataFrame, test: DataFrame, rel: DataFrame) -> DataFrame:
-    """auc, ndcg, precision and recall of one model's lists, one row each."""
-    auc = metrics.in_list_auc(metrics.label_hits(lists_, test, USER), USER).agg(F.avg("auc")).scalar()
+    """auc, ndcg, precision and recall of one model's lists, one row each.
+
+    Each metric is one global aggregate; the four one-row results are
+    stacked with a union, so the whole table is a single job.
+    """
+    metric = lambda name, df, col: df.select(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value"))
+    auc = metrics.in_list_auc(metrics.label_hits(lists_, test, USER), USER).agg(F.avg("auc").alias("v"))
     nd = metrics.ndcg(lists_.join(test.select(*USER).distinct(), list(USER), "left_semi"), rel, USER).agg(
-        F.avg("ndcg")).scalar()
-    pr = metrics.precision(lists_, test, USER).select("precision").scalar()
-    rc = metrics.recall(lists_, test, USER).agg(F.avg("recall")).scalar()
-    base = lists_.sparkSession.range(1)
-    rows = [base.select(F.lit(name).alias("metric"), value.cast("double").alias("value"))
-            for name, value in (("auc", auc), ("ndcg", nd), ("precision", pr), ("recall", rc))]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        F.avg("ndcg").alias("v"))
+    pr = metrics.precision(lists_, test, USER).select(F.col("precision").alias("v"))
+    rc = metrics.recall(lists_, test, USER).agg(F.avg("recall").alias("v"))
+    return (metric("auc", auc, "v").unionByName(metric("ndcg", nd, "v"))
+            .unionByName(metric("precision", pr, "v")).unionByName(metric("recall", rc, "v")))
 
 
 # ---- jobs ---------------------------------------------------------------------

@@ -12,6 +12,9 @@ time, and no on-time delivery can arrive more than ``lateness_hours + 1``
 hours after its bet time, so with the watermark delay set above that, the
 de-duplication state of a wager outlives all its on-time deliveries and no
 on-time row is ever behind the watermark (bet times never follow arrival).
+The result does not depend on how the stream is cut into batches. An id
+reused for a different wager (another bet time) counts as another wager: a
+stream with bounded state cannot know an id it saw weeks before.
 
 Sums are kept per (hour, user, game) in the state store and every changed
 group is written in update mode through ``foreachBatch`` to a change folder,
