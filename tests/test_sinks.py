@@ -42,3 +42,12 @@ def test_snapshot_folder_publish_is_idempotent(spark, tmp_path):
     sinks.publish_snapshot(df, path, DAY(2024, 3, 20), "snapshot_day")
     sinks.publish_snapshot(df.limit(2), path, DAY(2024, 3, 19), "snapshot_day")
     assert spark.read.parquet(path).count() == 9
+
+
+def test_csv_reader_names_columns_by_position(spark, tmp_path):
+    from tallyrank.sources.readers import read_csv
+    path = tmp_path / "report.csv"
+    path.write_text("Member ID,Game,Amount\n7,30417,1.50\n8,30418,2.25\n")
+    df = read_csv(spark, str(path), "member_id bigint, game_id int, amount double")
+    assert df.columns == ["member_id", "game_id", "amount"]
+    assert sorted(tuple(r) for r in df.collect()) == [(7, 30417, 1.5), (8, 30418, 2.25)]
