@@ -20,6 +20,7 @@ from tallyrank.operators.indexing import dense_index
 from tallyrank.plans import calendar as cal
 from tallyrank.sources import sinks
 from tallyrank.sources.snapshots import latest_rows
+from tallyrank.session import materialize
 from tallyrank.sources.tables import Tables
 
 TOP_COLS = [f"top_{i}" for i in range(1, 11)]
@@ -40,7 +41,9 @@ def mapped_counts(t: Tables, counts: DataFrame | None = None) -> DataFrame:
 
 
 def matrix_of(t: Tables, counts: DataFrame | None = None) -> DataFrame:
-    return similarity.interaction_matrix(mapped_counts(t, counts), MEMBER)
+    """The user-by-game matrix, computed once: pair statistics, norms and
+    spectra all read it."""
+    return materialize(similarity.interaction_matrix(mapped_counts(t, counts), MEMBER))
 
 
 def hot_by_reach(t: Tables, counts: DataFrame | None = None, n: int = 10) -> DataFrame:

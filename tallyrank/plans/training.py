@@ -17,6 +17,7 @@ from tallyrank.functions.timecols import in_window, shift_hours, ts_lit
 from tallyrank.operators import activity, catalog
 from tallyrank.operators.indexing import dense_index
 from tallyrank.plans import calendar as cal
+from tallyrank.session import materialize
 from tallyrank.sources.tables import Tables
 
 STAT_COLS = ["site_id", "account", "game_id", "amount", "active_days", "n_bets"]
@@ -25,8 +26,10 @@ STAT_COLS = ["site_id", "account", "game_id", "amount", "active_days", "n_bets"]
 # ---- shared steps -------------------------------------------------------------
 
 def window_stats(t: Tables, start=cal.TRAIN_START, end=cal.TRAIN_END) -> DataFrame:
+    """User-game stats of a window, computed once: filters, scalers and
+    rankings built on them read the written stats, not the facts."""
     facts = activity.facts_in_window(t.hourly_activity, start, end)
-    return activity.user_game_stats(facts).select(*STAT_COLS)
+    return materialize(activity.user_game_stats(facts).select(*STAT_COLS))
 
 
 def positive_window_stats(t: Tables, start=cal.TRAIN_START, end=cal.TRAIN_END) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyrank.operators import activity, catalog, lists
 from tallyrank.plans import calendar as cal
 from tallyrank.sources import sinks
 from tallyrank.sources.snapshots import latest_completed_snapshot
+from tallyrank.session import materialize
 from tallyrank.sources.tables import Tables
 
 CANDIDATES = 30
@@ -29,7 +30,10 @@ BUCKETS = 20
 # ---- shared steps -------------------------------------------------------------
 
 def window_facts(t: Tables, as_of=cal.LIST_RUN_AT, hours: int = cal.HISTORY_HOURS) -> DataFrame:
-    return activity.facts_in_window(t.hourly_activity, as_of - dt.timedelta(hours=hours), as_of)
+    """Distinct facts of the look-back window, computed once: history, own
+    stake and the hot list all read them."""
+    facts = activity.facts_in_window(t.hourly_activity, as_of - dt.timedelta(hours=hours), as_of)
+    return materialize(facts.select("hour_end", *USER, "game_id", "stake_sum", "bet_count"))
 
 
 def history_of(t: Tables, as_of=cal.LIST_RUN_AT) -> DataFrame:

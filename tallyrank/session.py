@@ -65,3 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    Used for intermediates that a job reads in several branches (a matrix
+    feeding pair statistics and norms, statistics feeding scalers): each
+    branch then scans the written result instead of re-running the scan and
+    shuffles of the source tables. The write is a reliable checkpoint, so it
+    also cuts lineage and survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
