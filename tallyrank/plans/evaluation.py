@@ -81,6 +81,31 @@ def model_scores(lists_: DataFrame, test: DataFrame, rel: DataFrame) -> DataFram
             .unionByName(metric("precision", pr, "v")).unionByName(metric("recall", rc, "v")))
 
 
+def scores_by_model(lists_: DataFrame, test: DataFrame, rel: DataFrame) -> DataFrame:
+    """auc, ndcg, precision and recall of several models' lists at once.
+
+    ``lists_`` is (model, user..., rank, game_id). The model is one more key
+    of every per-user step and the grouping key of the final averages, so
+    all models are scored by one plan over the union of their lists.
+    """
+    keys = ["model", *USER]
+    truth = test.select(*USER, "game_id").distinct().withColumn("_hit", F.lit(True))
+    in_test = lists_.join(test.select(*USER).distinct(), list(USER), "left_semi")
+    labelled = (in_test.join(truth, list(USER) + ["game_id"], "left")
+                       .withColumn("hit", F.coalesce("_hit", F.lit(False))).drop("_hit"))
+    auc = metrics.in_list_auc(labelled, keys).groupBy("model").agg(F.avg("auc").alias("value"))
+    nd = metrics.ndcg(in_test, rel, USER, ["model"]).groupBy("model").agg(F.avg("ndcg").alias("value"))
+    pr = (lists_.join(truth, list(USER) + ["game_id"], "left").groupBy("model")
+                .agg((F.count("_hit").cast("double") / F.count(F.lit(1)).cast("double")).alias("value")))
+    n_test = truth.groupBy(*USER).agg(F.count(F.lit(1)).alias("_n_test"))
+    n_hit = labelled.groupBy(*keys).agg(F.sum(F.col("hit").cast("int")).alias("_n_hit"))
+    rc = (n_hit.join(n_test, list(USER))
+               .groupBy("model").agg(F.avg(F.col("_n_hit") / F.col("_n_test")).alias("value")))
+    tag = lambda df, name: df.select("model", F.lit(name).alias("metric"), F.col("value").cast("double"))
+    return (tag(auc, "auc").unionByName(tag(nd, "ndcg")).unionByName(tag(pr, "precision"))
+            .unionByName(tag(rc, "recall")))
+
+
 # ---- jobs ---------------------------------------------------------------------
 
 def history_lists(spark: SparkSession, tables: str) -> DataFrame:
