@@ -73,9 +73,12 @@ def fit_biased_factors(ratings: DataFrame, user_cols, item_col: str = "game_id",
     train = (rb.join(idx, list(user_cols))
                .select("user_idx", F.col(item_col).cast("int").alias("_item"),
                        (F.col("_r") - mean - F.col("_bu") - F.col("_bi")).alias("_res")))
+    # Users grow with the data and are spread over one block per core; games
+    # are bounded by the catalog and need few blocks.
+    cores = spark.sparkContext.defaultParallelism
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_idx", itemCol="_item",
               ratingCol="_res", nonnegative=False, implicitPrefs=False, coldStartStrategy="drop",
-              checkpointInterval=5)
+              checkpointInterval=5, numUserBlocks=max(1, cores), numItemBlocks=max(1, min(cores, 16)))
     fitted = als.fit(train)
     uf = fitted.userFactors.select(F.col("id").alias("user_idx"), F.col("features").cast("array<double>").alias("factors"))
     gf = fitted.itemFactors.select(F.col("id").alias(item_col), F.col("features").cast("array<double>").alias("factors"))

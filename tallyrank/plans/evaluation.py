@@ -210,13 +210,14 @@ def curated_list_ndcg(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_summary_frame(t: Tables) -> DataFrame:
+    """The history lists and the hot list, scored together in one plan."""
     test = tr.test_pairs(t)
     rel = relevance_of_test(t)
     history = history_frame(t)
     hot = same_list_for(history.select(*USER).distinct(), hot_rows(tr.positive_window_stats(t)))
-    return (model_scores(history, test, rel).withColumn("model", F.lit("history"))
-            .unionByName(model_scores(hot, test, rel).withColumn("model", F.lit("hot")))
-            .select("model", "metric", "value"))
+    both = (history.select(F.lit("history").alias("model"), *USER, "rank", "game_id")
+                   .unionByName(hot.select(F.lit("hot").alias("model"), *USER, "rank", "game_id")))
+    return scores_by_model(both, test, rel).select("model", "metric", "value")
 
 
 def model_summary(spark: SparkSession, tables: str, report_path: str | None = None) -> DataFrame:
