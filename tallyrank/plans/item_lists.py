@@ -43,7 +43,8 @@ def mapped_counts(t: Tables, counts: DataFrame | None = None) -> DataFrame:
 def matrix_of(t: Tables, counts: DataFrame | None = None) -> DataFrame:
     """The user-by-game matrix, computed once: pair statistics, norms and
     spectra all read it."""
-    return materialize(similarity.interaction_matrix(mapped_counts(t, counts), MEMBER))
+    build = lambda: materialize(similarity.interaction_matrix(mapped_counts(t, counts), MEMBER))
+    return build() if counts is not None else t.derived("newest_matrix", build)
 
 
 def hot_by_reach(t: Tables, counts: DataFrame | None = None, n: int = 10) -> DataFrame:

@@ -28,8 +28,10 @@ STAT_COLS = ["site_id", "account", "game_id", "amount", "active_days", "n_bets"]
 def window_stats(t: Tables, start=cal.TRAIN_START, end=cal.TRAIN_END) -> DataFrame:
     """User-game stats of a window, computed once: filters, scalers and
     rankings built on them read the written stats, not the facts."""
-    facts = activity.facts_in_window(t.hourly_activity, start, end)
-    return materialize(activity.user_game_stats(facts).select(*STAT_COLS))
+    def build():
+        facts = activity.facts_in_window(t.hourly_activity, start, end)
+        return materialize(activity.user_game_stats(facts).select(*STAT_COLS))
+    return t.derived(("window_stats", start, end), build)
 
 
 def positive_window_stats(t: Tables, start=cal.TRAIN_START, end=cal.TRAIN_END) -> DataFrame:

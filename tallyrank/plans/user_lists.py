@@ -32,8 +32,10 @@ BUCKETS = 20
 def window_facts(t: Tables, as_of=cal.LIST_RUN_AT, hours: int = cal.HISTORY_HOURS) -> DataFrame:
     """Distinct facts of the look-back window, computed once: history, own
     stake and the hot list all read them."""
-    facts = activity.facts_in_window(t.hourly_activity, as_of - dt.timedelta(hours=hours), as_of)
-    return materialize(facts.select("hour_end", *USER, "game_id", "stake_sum", "bet_count"))
+    def build():
+        facts = activity.facts_in_window(t.hourly_activity, as_of - dt.timedelta(hours=hours), as_of)
+        return materialize(facts.select("hour_end", *USER, "game_id", "stake_sum", "bet_count"))
+    return t.derived(("window_facts", as_of, hours), build)
 
 
 def history_of(t: Tables, as_of=cal.LIST_RUN_AT) -> DataFrame:

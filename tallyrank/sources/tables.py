@@ -71,8 +71,22 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._derived = {}
+
+    def derived(self, key, build):
+        """A frame derived from these tables, built once per key.
+
+        Jobs keep intermediates they compute once (and write to the
+        checkpoint folder) here, so a step asked for twice within one job
+        reuses the first result.
+        """
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
