@@ -29,6 +29,8 @@ from tallyrank.session import ensure_checkpoint_dir
 
 # Upper bound on the bytes of game vectors shipped to executors at once.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Score cells (query rows x targets) held by one task at a time.
+SCORE_BLOCK_CELLS = 4_000_000
 # Upper bound on the bytes of all target vectors gathered before chunking.
 DRIVER_LIMIT_BYTES = 1024 * 1024 * 1024
 
@@ -113,33 +115,40 @@ def _chunks(targets: pd.DataFrame, dim: int):
 
 def _top_k_kernel(key_cols, ids: np.ndarray, mat: np.ndarray, add: np.ndarray, k: int | None, skip_self: bool,
                   normalise: bool):
+    rows_per_block = max(1, SCORE_BLOCK_CELLS // max(1, len(ids)))
+
     def run(batches):
-        t_norm = np.linalg.norm(mat, axis=1) if normalise else None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.stack(pdf["_vec"].to_numpy()).astype(np.float64)
-            scores = q @ mat.T + add[None, :]
-            if normalise:
-                qn = np.linalg.norm(q, axis=1)
-                denom = qn[:, None] * t_norm[None, :]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    scores = np.where(denom > 0, scores / denom, np.nan)
-            if skip_self:
-                scores = np.where(pdf["_qid"].to_numpy()[:, None] == ids[None, :], np.nan, scores)
-            scores = np.where(np.isnan(scores), -np.inf, scores)
-            m = scores.shape[1]
-            if k is None or k >= m:
-                pick = np.tile(np.arange(m), (len(pdf), 1))
-            else:
-                pick = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-            chosen = np.take_along_axis(scores, pick, axis=1)
-            keep = np.isfinite(chosen)
-            row = np.repeat(np.arange(len(pdf)), pick.shape[1]).reshape(pick.shape)[keep]
-            out = {c: pdf[c].to_numpy()[row] for c in key_cols}
-            out["_target"] = ids[pick[keep]].astype(np.int64)
-            out["_score"] = chosen[keep]
-            yield pd.DataFrame(out)
+        for batch in batches:
+            for s in range(0, len(batch), rows_per_block):
+                yield from score(batch.iloc[s:s + rows_per_block])
+
+    t_norm = np.linalg.norm(mat, axis=1) if normalise else None
+
+    def score(pdf):
+        if pdf.empty:
+            return
+        q = np.stack(pdf["_vec"].to_numpy()).astype(np.float64)
+        scores = q @ mat.T + add[None, :]
+        if normalise:
+            qn = np.linalg.norm(q, axis=1)
+            denom = qn[:, None] * t_norm[None, :]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                scores = np.where(denom > 0, scores / denom, np.nan)
+        if skip_self:
+            scores = np.where(pdf["_qid"].to_numpy()[:, None] == ids[None, :], np.nan, scores)
+        scores = np.where(np.isnan(scores), -np.inf, scores)
+        m = scores.shape[1]
+        if k is None or k >= m:
+            pick = np.tile(np.arange(m), (len(pdf), 1))
+        else:
+            pick = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        chosen = np.take_along_axis(scores, pick, axis=1)
+        keep = np.isfinite(chosen)
+        row = np.repeat(np.arange(len(pdf)), pick.shape[1]).reshape(pick.shape)[keep]
+        out = {c: pdf[c].to_numpy()[row] for c in key_cols}
+        out["_target"] = ids[pick[keep]].astype(np.int64)
+        out["_score"] = chosen[keep]
+        yield pd.DataFrame(out)
     return run
 
 

@@ -50,6 +50,7 @@ def test_top_k_by_dot_is_exact_across_chunks(spark, monkeypatch):
     tdf = spark.createDataFrame([(100 + j, [float(v) for v in row], float(add[j])) for j, row in enumerate(t)],
                                 "gid int, v array<double>, b double")
     monkeypatch.setattr(factors, "BROADCAST_LIMIT_BYTES", 8 * 7 * 5)  # five targets per chunk
+    monkeypatch.setattr(factors, "SCORE_BLOCK_CELLS", 10)  # two query rows per score block
     got = factors.top_k_by_dot(qdf, ["qid"], "v", tdf, "gid", "v", 4, target_add="b").collect()
     scores = q @ t.T + add[None, :]
     want = {(i, 100 + j) for i in range(40) for j in np.argsort(-scores[i])[:4]}
