@@ -45,3 +45,13 @@ def test_nightly_neighbors_snapshot(spark):
     assert snap.join(blocked, "neighbor_id").count() == 0
     statuses = [r["status"] for r in spark.read.parquet(log).collect()]
     assert statuses == [f"Completed:{n}"] * 2
+
+
+def test_personal_list_job_stops_while_loads_are_pending(spark):
+    import pytest
+    from tallyrank.plans import user_lists
+    root = sinks.scratch_path(spark, "personal")
+    with pytest.raises(TimeoutError):
+        user_lists.publish_personal_lists(spark, data_dir("sf0.001"), root, dt.datetime(2024, 3, 20), max_wait_s=0)
+    statuses = [r["status"] for r in spark.read.parquet(f"{root}/run_log").collect()]
+    assert statuses == ["Failed: timeout waiting for loads"]
