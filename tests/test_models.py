@@ -80,15 +80,20 @@ def test_latent_cosine_equals_cosine_of_predicted_columns(spark):
                 assert got[(i, j)] == pytest.approx(cols[:, i] @ cols[:, j] / (norms[i] * norms[j]), abs=1e-9)
 
 
-def test_factor_model_beats_the_mean_on_training_ratings(spark):
+def test_factor_model_beats_biases_and_the_mean(spark):
     t = Tables(spark, data_dir("sf0.01"))
     ratings = models.training_ratings(t).persist()
     model = factors.fit_biased_factors(ratings, USER, "game_id", "score", rank=8, max_iter=10)
     pred = factors.predict(model, ratings)
-    err = pred.select(F.avg((F.col("prediction") - F.col("score")) ** 2).alias("m"),
-                      F.avg((F.lit(model.mean) - F.col("score")) ** 2).alias("b")).first()
+    ub = model.users.select(*USER, F.col("bias").alias("_bu"))
+    ib = model.games.select("game_id", F.col("bias").alias("_bi"))
+    biased = pred.join(ub, USER).join(ib, "game_id")
+    err = biased.select(
+        F.avg((F.col("prediction") - F.col("score")) ** 2).alias("model"),
+        F.avg((F.lit(model.mean) + F.col("_bu") + F.col("_bi") - F.col("score")) ** 2).alias("biases"),
+        F.avg((F.lit(model.mean) - F.col("score")) ** 2).alias("mean")).first()
     assert pred.filter(F.col("prediction").isNull()).count() == 0
-    assert err["m"] < err["b"]
+    assert err["model"] < err["biases"] < err["mean"]
     assert model.users.count() == ratings.select(*USER).distinct().count()
     assert model.games.count() == ratings.select("game_id").distinct().count()
 
