@@ -122,3 +122,13 @@ def test_split_users_laws(spark):
     sub = training.split_users(spark, data_dir("odd")).toPandas()
     both = sub.merge(a, on=["site_code", "member_id"], suffixes=("_o", "_s"))
     assert len(both) > 0 and (both["split_o"] == both["split_s"]).all()
+
+
+def test_cosine_distance_is_one_minus_cosine(spark):
+    folder = data_dir("sf0.001")
+    dist = item_lists.item_distance(spark, folder)
+    sim = item_lists.item_cosine(spark, folder).withColumnRenamed("neighbor_id", "other_id")
+    both = dist.join(sim, ["game_id", "other_id"], "left")
+    bad = both.filter(F.abs(F.col("cosine_distance") - (1 - F.coalesce(F.col("sim"), F.lit(0.0)))) > 1e-9)
+    assert both.count() == dist.count() > 0
+    assert bad.count() == 0
