@@ -44,15 +44,19 @@ def build_session(app_name: str = "tallyrank", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder when that was set in code).
 
     Jobs write lineage cuts and scratch tables below it. A local fallback is
-    created only when the setting is absent, which is the case in unit tests.
+    created only when the setting is absent and Spark runs in local mode, as
+    in unit tests; on a cluster the setting is required.
     """
     global _FALLBACK_ROOT
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if _FALLBACK_ROOT is None:
         _FALLBACK_ROOT = tempfile.mkdtemp(prefix="tallyrank-ckpt-")
     return _FALLBACK_ROOT
