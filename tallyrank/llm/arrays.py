@@ -12,7 +12,6 @@ SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.ones(1, np.uint64)
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.int64).astype(np.uint64)
 
 
 def pieces(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -67,6 +66,9 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
+BYTE_VALUES = mixed(np.arange(256, dtype=np.uint64), 7)
+
+
 def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each slice of 64-bit values."""
     n = len(values)
@@ -84,7 +86,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, block: i
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + block)))
         a = starts[i]
-        out[i:j] = slice_hashes(_BYTE_VALUES[data[a:ends[j - 1]]], starts[i:j] - a, ends[i:j] - a)
+        out[i:j] = slice_hashes(BYTE_VALUES[data[a:ends[j - 1]]], starts[i:j] - a, ends[i:j] - a)
         i = j
     return out
 

@@ -19,7 +19,6 @@ SCHEMA = "bucket int, size int, payload binary"
 _ARROW = pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("payload", pa.binary())])
 
 
-
 def bucket_count(docs: DataFrame, text: str = "text", bytes_per_bucket: int = 2 << 20) -> int:
     """So many buckets that each gets about as many bytes of the whole text."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -50,12 +49,13 @@ class Outbox:
         self.held, self.size = [], 0
         order = np.argsort(bucket, kind="stable")
         bucket, columns = bucket[order], [c[order] for c in columns]
-        edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)).tolist()
+        edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
         order = order.tolist() if texts else order
+        codec = pa.Codec("zstd", compression_level=3)
         rows: list[tuple[int, int, bytes]] = []
         for a, b in zip(edges, edges[1:], strict=False):
             raw = pickle.dumps(([c[a:b] for c in columns], b"".join([texts[i] for i in order[a:b]]) if texts else b""), 5)
-            rows.append((int(bucket[a]), len(raw), pa.compress(raw, "zstd", asbytes=True)))
+            rows.append((int(bucket[a]), len(raw), codec.compress(raw, asbytes=True)))
         for i in range(0, len(rows), 4096):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + 4096], strict=True), _ARROW, strict=True)], schema=_ARROW)
 

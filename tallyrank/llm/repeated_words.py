@@ -8,7 +8,6 @@ a bucket, sorting brings equal windows together; all but the earliest go.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from . import arrays, buckets
 from .documents import keyed, read_table
 
 #: Words in a group; the least group of a window chooses its bucket.
-GROUP = 5
+GROUP = 3
 SPAN_SCHEMA = "doc long, part int, start int, length int"
 _SPANS = pa.schema([("doc", pa.int64()), ("part", pa.int32()), ("start", pa.int32()), ("length", pa.int32())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
