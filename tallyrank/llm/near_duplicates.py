@@ -3,7 +3,8 @@
 Two sets as similar as asked, and so of nearly equal size, differ in at most k
 shingles. The shingles' domain is partitioned so finely that in some partition
 the two differ at most once. That partition is cut in three, and each pair of
-the thirds gives a signature: one of them is shared. So documents without a
+the thirds gives a signature: one of them is shared. There are some partitions
+more than needed, so that those with hardly a shingle can be left out. So documents without a
 common signature can't be linked. Those that share one form candidate
 clusters, and in these every pair of distinct sets is compared exactly.
 """
@@ -22,6 +23,8 @@ from . import arrays, buckets
 from .components import components
 from .documents import read_table
 
+#: Signatures of fewer shingles go only where a set has too few richer partitions to be sure of its partners.
+RICH = 3
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -59,18 +62,25 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     band = np.searchsorted(ends, sizes, side="right")
     for step in (0, 1):  # as the larger one of a pair, and as the smaller one
         largest = ends[band + step] - 1
-        most = (100 - percent) * 2 * largest // (100 + percent)
-        parts = np.where(sizes > 0, most // 2 + 1, 0)
+        parts = np.where(sizes > 0, ((100 - percent) * largest // (100 + percent) + 1) * 4 // 3, 0)
         base = np.cumsum(parts) - parts
         cell = base[of] + (arrays.mixed(values, 5) % parts[of].astype(np.uint64)).astype(np.int64)
-        sums = np.zeros((int(parts.sum()), 3), np.uint64)
-        np.add.at(sums, (cell, (arrays.mixed(values, 6) % np.uint64(3)).astype(np.int64)), arrays.mixed(values, 7))
+        third = cell * 3 + (arrays.mixed(values, 6) % np.uint64(3)).astype(np.int64)
+        sums = np.zeros(int(parts.sum()) * 3, np.uint64)
+        np.add.at(sums, third, arrays.mixed(values, 7))
+        held = np.bincount(third, minlength=len(sums)).reshape(-1, 3)
+        sums = sums.reshape(-1, 3)
         own = np.repeat(np.arange(len(sets)), parts)
+        # the partner differs in at most so many shingles, hence at most once in all but half as many partitions
+        most = (100 - percent) * (sizes + np.minimum(largest, sizes * 100 // percent)) // (100 + percent)
+        rich = held.sum(1) - held.max(1, initial=0) >= RICH
+        few = np.bincount(own, rich, len(sets)) <= most // 2
         name = ((band + step)[own] << 40) + np.arange(len(own)) - base[own]
         for left_out in range(3):
-            rest = sums[:, (left_out + 1) % 3] + sums[:, (left_out + 2) % 3]
-            out.append(arrays.mixed(rest ^ arrays.mixed(name.astype(np.uint64), 10 + left_out)))
-            owner.append(own)
+            one, two = (left_out + 1) % 3, (left_out + 2) % 3
+            sent = (held[:, one] + held[:, two] >= RICH) | few[own]
+            out.append(arrays.mixed((sums[:, one] + sums[:, two])[sent] ^ arrays.mixed(name[sent].astype(np.uint64), 10 + left_out)))
+            owner.append(own[sent])
     return np.concatenate(out), np.concatenate(owner)
 
 
@@ -163,7 +173,7 @@ def linked(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_block: int = 1500, bytes_per_block: int = 8 << 20) -> DataFrame:
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, sets_per_block: int = 1500, bytes_per_block: int = 8 << 20) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every row: the smallest ``doc_id`` it reaches over links.
 
     Two texts link where their sets of n-word shingles have a Jaccard similarity
@@ -189,7 +199,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_blo
     return sets.drop("shingles").join(reps, ["cluster", "set"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def one_of_each(docs: DataFrame, n: int = 5, percent: int = 85) -> DataFrame:
     """The row of smallest ``doc_id`` of each group of near duplicates, with all its columns; rows without an id all stay."""
     kept = near_duplicates(docs, n, percent).where("component_id = doc_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
