@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80 percent of its five-word shingles."""
+    """One document of each group that shares 85 percent of its five-word shingles."""
     return near_duplicates.one_of_each(docs)
 
 
