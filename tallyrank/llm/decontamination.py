@@ -92,9 +92,8 @@ def searcher(items: list[tuple[int, bytes]], share: int, clean: bool = False):
                     low, size = b * (int(budget[i]) + 1) - len(data), len(texts[i])
                     begin, end = int(ends[d]) - len(plains[d]), int(ends[d])
                     region = data[max(begin, low):min(end, low + 2 * int(budget[i]) + 2 + size + int(budget[i]))]
-                    region = np.concatenate([np.zeros(max(0, begin - low), np.uint8), region])
-                    if len(region) < size:
-                        region = np.append(region, np.zeros(size - len(region), np.uint8))
+                    before = max(0, begin - low)  # zeros stand for what lies outside the text
+                    region = np.pad(region, (before, max(0, 3 * int(budget[i]) + 2 + size - before - len(region))))
                     n = 0 if texts[i].tobytes() in region.tobytes() else edits_within(texts[i], region, int(budget[i]))
                     if n <= budget[i]:
                         best[d, i] = min(best.get((d, i), (n, low)), (n, max(0, low - begin)))

@@ -28,6 +28,8 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that continue a line; any other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Tags that running text is full of; they count less against it.
+TEXT = frozenset("p br h1 h2 h3 h4 h5 h6 blockquote".split())
 #: Elements whose name tells what they hold.
 SECTIONS = frozenset("article main nav header footer aside form menu dialog button select".split())
 ARTICLE = frozenset(("article", "main", ".articlebody"))
@@ -85,7 +87,7 @@ def main_text(html: str, known: dict[str, float]) -> str:
         dropped = min(odds, default=0) < -1
         sure = not dropped and max(odds, default=0) > 1
         if tag:
-            score = 0.0 if sure or dropped or tag in INLINE else -1.0
+            score = 0.0 if sure or dropped or tag in INLINE else -0.25 if tag in TEXT else -1.0
             kept.append("" if tag in INLINE else " ")
         else:
             score = -0.01 if dropped else len(text.split()) * (10.0 if sure else 1.0)

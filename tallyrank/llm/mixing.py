@@ -27,7 +27,7 @@ def targets(sizes: list[int], weights: list[float], most: float = 3) -> list[flo
         unit = left / sum(weights[i] for i in open_)
         over = {i for i in open_ if weights[i] * unit >= most * sizes[i]}
         for i in over or open_:
-            out[i] = most * sizes[i] if over else weights[i] * unit
+            out[i] = float(most * sizes[i]) if over else weights[i] * unit
         left -= sum(out[i] for i in over)
         open_ = open_ - over if over else set()
     return out
