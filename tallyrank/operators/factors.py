@@ -47,11 +47,13 @@ class FactorModel:
 
 
 def fit_biased_factors(ratings: DataFrame, user_cols, item_col: str = "game_id", rating_col: str = "score",
-                       rank: int = 20, max_iter: int = 20, reg: float = 0.1, bias: bool = True,
+                       rank: int = 20, max_iter: int = 20, reg: float = 0.2, bias: bool = True,
                        bias_reg: float = 1.0, seed: int = 1234) -> FactorModel:
     """Fit biases by damped averages, then ALS factors on the residuals.
 
-    ``bias=False`` fits the factors on ``rating - mean`` only. ALS writes
+    ``bias=False`` fits the factors on ``rating - mean`` only. The residuals are
+    scaled to unit spread for the fit, so that ``reg`` means the same for any
+    range of ratings and doesn't outweigh narrow ones. ALS writes
     reliable checkpoints every few iterations, so a lost executor never
     replays the whole iteration lineage.
     """
@@ -75,6 +77,8 @@ def fit_biased_factors(ratings: DataFrame, user_cols, item_col: str = "game_id",
     train = (rb.join(idx, list(user_cols))
                .select("user_idx", F.col(item_col).cast("int").alias("_item"),
                        (F.col("_r") - mean - F.col("_bu") - F.col("_bi")).alias("_res")))
+    spread = train.select(F.stddev_pop("_res")).first()[0] or 1.0
+    train = train.withColumn("_res", F.col("_res") / spread)
     # Users grow with the data and are spread over one block per core; games
     # are bounded by the catalog and need few blocks.
     cores = spark.sparkContext.defaultParallelism
@@ -82,7 +86,7 @@ def fit_biased_factors(ratings: DataFrame, user_cols, item_col: str = "game_id",
               ratingCol="_res", nonnegative=False, implicitPrefs=False, coldStartStrategy="drop",
               checkpointInterval=5, numUserBlocks=max(1, cores), numItemBlocks=max(1, min(cores, 16)))
     fitted = als.fit(train)
-    uf = fitted.userFactors.select(F.col("id").alias("user_idx"), F.col("features").cast("array<double>").alias("factors"))
+    uf = fitted.userFactors.select(F.col("id").alias("user_idx"), F.transform(F.col("features").cast("array<double>"), lambda x: x * spread).alias("factors"))
     gf = fitted.itemFactors.select(F.col("id").alias(item_col), F.col("features").cast("array<double>").alias("factors"))
     users = (idx.join(uf, "user_idx").join(ub, list(user_cols))
                 .select(*user_cols, "user_idx", F.col("_bu").alias("bias"), "factors"))

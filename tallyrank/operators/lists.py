@@ -171,3 +171,11 @@ def positional_backfill(lists_long: DataFrame, user_cols, hot: Column, k: int) -
     rows = arrs.select(*user_cols, F.concat("listed", F.when(m < k, tail).otherwise(
         F.array().cast("array<int>"))).alias("_items"), m.alias("_n_listed"))
     return explode_ranked(rows, user_cols, "_items", "_n_listed", "game_id")
+
+
+def array_slots(lists: DataFrame, key_cols, array_col: str, slot_ranks, prefix: str) -> DataFrame:
+    """As ``to_slots``, read by position from one ordered array per key.
+
+    No shuffle is needed, and a key whose array is empty keeps its row of nulls.
+    """
+    return lists.select(*key_cols, *[F.get(array_col, F.lit(r - 1)).alias(f"{prefix}{s}") for s, r in enumerate(slot_ranks, start=1)])

@@ -184,6 +184,10 @@ def energy_rank(spark: SparkSession, tables: str, share: float = 0.9) -> DataFra
     return spark.createDataFrame([(k, total, at_k)], "k int, total_energy double, share_at_k double")
 
 
+#: Input checks whose failure doesn't stop publishing: new games have no players yet.
+REPORTED_CHECKS = ("catalog_not_in_matrix",)
+
+
 def publish_similar_item_lists(spark: SparkSession, tables: str, database: str, log_path: str,
                                environment: str, snapshot: dt.date,
                                retention_days: int = cal.RETENTION_DAYS, strict: bool = True) -> int:
@@ -193,7 +197,7 @@ def publish_similar_item_lists(spark: SparkSession, tables: str, database: str,
     from tallyrank.plans.audits import audit_inputs_frame
     t = Tables(spark, tables)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    failed = audit_inputs_frame(t).filter(~F.col("passed")).collect()
+    failed = audit_inputs_frame(t).filter(~F.col("passed") & ~F.col("check").isin(*REPORTED_CHECKS)).collect()
     if failed and strict:
         sinks.log_run(spark, log_path, "item_lists", environment, started, started, None,
                       "input audit failed: " + ", ".join(r["check"] for r in failed))

@@ -175,8 +175,7 @@ def personal_lists_frame(t: Tables, as_of=cal.LIST_RUN_AT, k: int = LIST_LEN) ->
     played = hist.groupBy(*USER).agg(F.collect_set("game_id").alias("played"))
     hot = lists.hot_array(hot_by_stake(facts, eligible))
     filled = lists.backfill(listed, played, USER, hot, k, exclude_col="played")
-    rows = lists.explode_ranked(filled, USER, "_items", "_n_listed", "game_id")
-    return lists.to_slots(rows, USER, "rank", "game_id", lists.USER_SLOT_RANKS, "slot_")
+    return lists.array_slots(filled, USER, "_items", lists.USER_SLOT_RANKS, "slot_")
 
 
 def personal_lists(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,13 +55,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, columns) -> Da
 def publish_snapshot(df: DataFrame, path: str, snapshot: dt.date, col: str = "snapshot") -> int:
     """Publish one day's rows into the target, replacing a previous run of that day.
 
-    Returns the number of rows published, for the run log.
+    The day's partition is written as a whole, so a rerun without rows leaves it
+    empty. Returns the number of rows published, for the run log.
     """
-    day = df.withColumn(col, F.lit(snapshot).cast("date"))
-    day = day.persist()
+    day = df.drop(col).persist()
     try:
         n = day.count()
-        overwrite_partitions(day, path, [col])
+        day.write.mode("overwrite").parquet(f"{path}/{col}={snapshot}")
     finally:
         day.unpersist()
     return n

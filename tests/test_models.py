@@ -132,3 +132,17 @@ def test_cosine_distance_is_one_minus_cosine(spark):
     bad = both.filter(F.abs(F.col("cosine_distance") - (1 - F.coalesce(F.col("sim"), F.lit(0.0)))) > 1e-9)
     assert both.count() == dist.count() > 0
     assert bad.count() == 0
+
+
+def test_factors_predict_held_out_ratings_better_than_biases(spark):
+    rng = np.random.default_rng(4)
+    taste, kind = rng.normal(size=(80, 2)), rng.normal(size=(40, 2))
+    ratings = [(1, f"u{u}", g, float(0.5 + 0.02 * taste[u] @ kind[g] + 0.001 * rng.normal())) for u in range(80) for g in range(40)]
+    held = rng.random(len(ratings)) < 0.2
+    schema = "site_id int, account string, game_id int, score double"
+    model = factors.fit_biased_factors(spark.createDataFrame([r for r, h in zip(ratings, held) if not h], schema), USER, rank=4, max_iter=10)
+    test = factors.predict(model, spark.createDataFrame([r for r, h in zip(ratings, held) if h], schema))
+    test = test.join(model.users.select(*USER, F.col("bias").alias("_bu")), USER).join(model.games.select("game_id", F.col("bias").alias("_bi")), "game_id")
+    err = test.select(F.avg((F.col("prediction") - F.col("score")) ** 2).alias("model"),
+                      F.avg((F.col("_bu") + F.col("_bi") + model.mean - F.col("score")) ** 2).alias("biases")).first()
+    assert err["model"] < 0.5 * err["biases"]

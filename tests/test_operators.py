@@ -126,3 +126,9 @@ def test_to_slots_uses_the_published_order(spark):
     order = [3, 1, 2, 4, 7, 5, 6, 8, 11, 9, 10, 12]
     got = lists.to_slots(df, USER, "rank", "game_id", order, "slot_").first()
     assert [got[f"slot_{i}"] for i in range(1, 13)] == [100 + r for r in order[:-1]] + [None]
+
+
+def test_slots_keep_a_user_without_items(spark):
+    from tallyrank.operators import lists
+    rows = spark.createDataFrame([(1, [7, 8]), (2, [])], "user int, items array<int>")
+    assert [tuple(r) for r in lists.array_slots(rows, ["user"], "items", (2, 1, 3), "slot_").orderBy("user").collect()] == [(1, 8, 7, None), (2, None, None, None)]

@@ -5,6 +5,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from tallyrank.plans import item_lists
 from tallyrank.sources import sinks
 
 DAY = dt.date
@@ -51,3 +53,19 @@ def test_csv_reader_names_columns_by_position(spark, tmp_path):
     df = read_csv(spark, str(path), "member_id bigint, game_id int, amount double")
     assert df.columns == ["member_id", "game_id", "amount"]
     assert sorted(tuple(r) for r in df.collect()) == [(7, 30417, 1.5), (8, 30418, 2.25)]
+
+
+def test_a_rerun_without_rows_empties_its_day(spark, tmp_path):
+    path = str(tmp_path / "lists")
+    df = spark.range(3)
+    for day in (18, 19):
+        assert sinks.publish_snapshot(df, path, DAY(2024, 3, day)) == 3
+    assert sinks.publish_snapshot(df.where("id < 0"), path, DAY(2024, 3, 19)) == 0
+    assert {r["snapshot"] for r in spark.read.parquet(path).collect()} == {DAY(2024, 3, 18)}
+
+
+def test_item_lists_are_published_and_logged(spark, tmp_path):
+    database, log = sinks.scratch_database(spark, "test"), str(tmp_path / "log")
+    n = item_lists.publish_similar_item_lists(spark, data_dir("sf0.001"), database, log, "staging", DAY(2024, 3, 20))
+    assert n == spark.table(f"{database}.item_lists_staging").count() > 0
+    assert [r["status"] for r in spark.read.parquet(log).collect()] == [f"Completed:{n}"]
