@@ -11,9 +11,10 @@ from ..session import materialize
 def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     """Points the neighbours of each node to its least neighbour; only the smaller neighbours unless ``both_ways``."""
     near = links.union(links.select("b", "a")).toDF("a", "b") if both_ways else links
-    least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    moved = near.join(least, "a")
-    moved = moved.where("b > a").select("b", "m") if both_ways else moved.select("b", "m").union(least.select("a", "m"))
+    # keyed by the negated node, so that the join shuffles both sides anew and can split a node with many links
+    least = near.groupBy((-F.col("a")).alias("key")).agg(F.min("b").alias("m")).select("key", F.least("m", -F.col("key")).alias("m"))
+    moved = near.join(least, F.col("a") == -F.col("key"))
+    moved = moved.where("b > a").select("b", "m") if both_ways else moved.select("b", "m").union(least.select(-F.col("key"), "m"))
     return moved.toDF("a", "b").where("a > b").distinct()
 
 
