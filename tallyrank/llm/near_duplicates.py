@@ -25,10 +25,13 @@ from .documents import read_table
 
 #: Signatures of fewer shingles go only where a set has too few richer partitions to be sure of its partners.
 RICH = 3
+#: Up to so many rows of four numbers are broadcast, about 50 MB.
+KEYS_SENT = 1_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-_SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("cluster", pa.int64()), ("set", pa.int64()), ("shingles", pa.binary())])
+_NAMES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set", pa.int64())])
+_CONTENTS = pa.schema([("rep", pa.int64()), ("set", pa.int64()), ("cluster", pa.int64()), ("blocks", pa.int32()), ("shingles", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -129,17 +132,33 @@ def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=_LINKS)
 
 
-def set_rows(n: int):
-    """A function for ``mapInArrow``: size and hash of each document's set, and the set itself where the document is in a cluster."""
+def names(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each set."""
+    return np.array([arrays.mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).astype(np.int64)
+
+
+def set_names(n: int):
+    """A function for ``mapInArrow``: size and hash of each document's set."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in arrays.pieces(batch, "text", 4 << 20):
+                sets = shingle_sets(piece.column("text"), n)
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names(sets))], schema=_NAMES)
+
+    return run
+
+
+def set_contents(n: int):
+    """A function for ``mapInArrow``: the set of each text in place of the text, where it is the one that ``set`` names."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in arrays.pieces(batch, "text", 4 << 20):
-                sets, clusters = shingle_sets(piece.column("text"), n), piece.column("cluster").to_pylist()
-                name = [int(arrays.mixed(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), piece.column("cluster"), pa.array(name, pa.int64()),
-                    pa.array([s.tobytes() if c is not None else None for s, c in zip(sets, clusters, strict=True)], pa.binary())], schema=_SETS)
+                sets = shingle_sets(piece.column("text"), n)
+                columns = [piece.column(f.name) for f in list(_CONTENTS)[:-1]]
+                found = pa.RecordBatch.from_arrays([*columns, pa.array([s.tobytes() for s in sets], pa.binary())], schema=_CONTENTS)
+                yield found.filter(pa.array(names(sets) == piece.column("set").to_numpy()))
 
     return run
 
@@ -186,17 +205,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, sets_per_blo
     known = docs.where("doc_id is not null")
     packed = buckets.gathered(known.mapInArrow(signer(n, percent, buckets.bucket_count(docs, bytes_per_bucket=4 << 20)), buckets.SCHEMA))
     clusters = components(packed.mapInArrow(candidates, "a long, b long"))
-    sets = docs.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).hint("shuffle_hash"), "doc_id", "left")
-    sets = materialize(sets.select("doc_id", "text", "cluster").mapInArrow(set_rows(n), "doc_id long, n_shingles long, cluster long, set long, shingles binary"))
-    distinct = sets.where("cluster is not null and n_shingles > 0").groupBy("cluster", "set").agg(F.min("doc_id").alias("rep"), F.first("shingles").alias("shingles"))
+    sets = docs.mapInArrow(set_names(n), "doc_id long, n_shingles long, set long")
+    sets = materialize(sets.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id", "left"))
+    distinct = sets.where("cluster is not null and n_shingles > 0").groupBy("cluster", "set").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"))
     distinct = materialize(distinct)
-    blocks = distinct.groupBy("cluster").agg(F.greatest(F.ceil(F.count("*") / sets_per_block), F.ceil(F.sum(F.octet_length("shingles")) / bytes_per_block)).cast("int").alias("blocks"), F.count("*").alias("n"))
-    dealt = distinct.join(blocks.where("n > 1"), "cluster").withColumn("own", F.pmod("set", "blocks").cast("int"))
+    blocks = distinct.groupBy("cluster").agg(F.greatest(F.ceil(F.count("*") / sets_per_block), F.ceil(F.sum("size") * 8 / bytes_per_block)).cast("int").alias("blocks"), F.count("*").alias("n"))
+    compared = materialize(distinct.join(blocks.where("n > 1"), "cluster").select("rep", "set", "cluster", "blocks"))
+    # few texts need comparing; while their keys are small enough to send around, the other texts aren't shuffled
+    compared = compared.hint("broadcast" if compared.count() <= KEYS_SENT else "shuffle_hash")
+    dealt = known.join(compared, F.col("doc_id") == F.col("rep")).select("rep", "set", "cluster", "blocks", "text")
+    dealt = dealt.mapInArrow(set_contents(n), "rep long, set long, cluster long, blocks int, shingles binary").withColumn("own", F.pmod("set", "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep", "shingles")
     links = components(dealt.groupBy("cluster", "i", "j").applyInArrow(linked(percent), "a long, b long"))
     reps = distinct.select("cluster", "set", "rep").join(links, F.col("rep") == F.col("node"), "left").select("cluster", "set", F.coalesce("component", "rep").alias("component"))
-    return sets.drop("shingles").join(reps, ["cluster", "set"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return sets.join(reps, ["cluster", "set"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 85) -> DataFrame:
