@@ -2,12 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
 
+def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each node to the least node that it reaches over the given links."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = ends[:len(a)], ends[len(a):]
+    label = np.arange(len(nodes))
+    while (label[one] != label[two]).any():
+        roots = label[one], label[two]
+        for root in roots:
+            np.minimum.at(label, root, np.minimum(*roots))
+        while (label != label[label]).any():
+            label = label[label]
+    moved = label != np.arange(len(nodes))
+    return nodes[moved], nodes[label[moved]]
+
+
+def shortened(batches: Iterable[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the links of a task joined among themselves, about ``most`` at a time."""
+    held: list[pa.RecordBatch] = []
+
+    def sent() -> Iterator[pa.RecordBatch]:
+        if held:
+            links = joined(*(np.concatenate([b.column(i).to_numpy() for b in held]) for i in (0, 1)))
+            held.clear()
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in links], names=["a", "b"])
+
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= most:
+            yield from sent()
+    yield from sent()
+
+
 def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     """Points the neighbours of each node to its least neighbour; only the smaller neighbours unless ``both_ways``."""
     near = links.union(links.select("b", "a")).toDF("a", "b") if both_ways else links
@@ -21,11 +57,15 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes of the links ``a``, ``b``.
 
-    Alternates large and small stars until each node points to its component's
-    least node. Every pass is a join of links with one row for each node, so a
-    node with many links is split like any skewed join.
+    Tasks first join what links they hold. Then large and small stars alternate
+    until each node points to its component's least node. Every pass is a join
+    of links with one row for each node, so a node with many links is split like
+    any skewed join.
     """
-    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    links = links.where("a <> b").select("a", "b")
+    for _ in range(2):
+        links = links.mapInArrow(shortened, "a long, b long").distinct()
+    links = materialize(links)
     before = None
     while True:
         links = materialize(_star(_star(links, True), False))

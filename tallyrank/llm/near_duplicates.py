@@ -12,6 +12,7 @@ clusters, and in these every pair of distinct sets is compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,16 @@ from .documents import read_table
 
 #: Signatures of fewer shingles go only where a set has too few richer partitions to be sure of its partners.
 RICH = 3
-#: Up to so many rows of four numbers are broadcast, about 50 MB.
-KEYS_SENT = 1_000_000
+#: Shingles that at most so many sets of a group hold are rare.
+RARE = 32
+#: Up to so many rows of three numbers and two groups are broadcast, about 60 MB.
+KEYS_SENT = 500_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 _NAMES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set", pa.int64())])
-_CONTENTS = pa.schema([("rep", pa.int64()), ("set", pa.int64()), ("cluster", pa.int64()), ("blocks", pa.int32()), ("shingles", pa.binary())])
+_GROUPS = pa.list_(pa.struct([("band", pa.int32()), ("blocks", pa.int32())]))
+_CONTENTS = pa.schema([("rep", pa.int64()), ("set", pa.int64()), ("cluster", pa.int64()), ("groups", _GROUPS), ("shingles", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -171,11 +175,18 @@ def linked(percent: int):
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets], np.float32)
         _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = count > 1
-        column, row = np.where(shared, np.cumsum(shared) - 1, -1)[column], np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
+        row, common = np.repeat(np.arange(len(sets)), sizes.astype(np.int64)), np.zeros((len(sets), len(sets)), np.float32)
+        # pairs that share a rare shingle are counted one by one, frequent shingles by matrix products
+        order = np.flatnonzero((count[column] > 1) & (count[column] <= RARE))
+        order = order[np.argsort(column[order], kind="stable")]
+        for step in range(1, RARE):
+            at = np.flatnonzero(column[order[step:]] == column[order[:-step]])
+            np.add.at(common.reshape(-1), row[order[at]] * len(sets) + row[order[at + step]], 1)
+        common += common.T.copy()
+        shared = count > RARE
+        column = np.where(shared, np.cumsum(shared) - 1, -1)[column]
         order = np.argsort(column, kind="stable")
         column, row = column[order], row[order]
-        common = np.zeros((len(sets), len(sets)), np.float32)
         for at in range(0, int(shared.sum()), 1024):
             a, b = np.searchsorted(column, (at, at + 1024))
             holds = np.zeros((len(sets), 1024), np.float32)
@@ -209,15 +220,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, sets_per_blo
     sets = materialize(sets.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id", "left"))
     distinct = sets.where("cluster is not null and n_shingles > 0").groupBy("cluster", "set").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"))
     distinct = materialize(distinct)
-    blocks = distinct.groupBy("cluster").agg(F.greatest(F.ceil(F.count("*") / sets_per_block), F.ceil(F.sum("size") * 8 / bytes_per_block)).cast("int").alias("blocks"), F.count("*").alias("n"))
-    compared = materialize(distinct.join(blocks.where("n > 1"), "cluster").select("rep", "set", "cluster", "blocks"))
+    # similar sets lie in one band of sizes or in neighbours, and a group holds two neighbouring bands
+    band = F.floor(F.log("size") / (1.001 * log(100 / percent))).cast("int") if percent < 100 else F.col("size").cast("int")
+    grouped = distinct.withColumn("band", F.explode(F.array(band, band + 1)))
+    blocks = grouped.groupBy("cluster", "band").agg(F.greatest(F.ceil(F.count("*") / sets_per_block), F.ceil(F.sum("size") * 8 / bytes_per_block)).cast("int").alias("blocks"), F.count("*").alias("n"))
+    compared = grouped.join(blocks.where("n > 1"), ["cluster", "band"]).groupBy("rep", "set", "cluster").agg(F.collect_list(F.struct("band", "blocks")).alias("groups"))
+    compared = materialize(compared)
     # few texts need comparing; while their keys are small enough to send around, the other texts aren't shuffled
     compared = compared.hint("broadcast" if compared.count() <= KEYS_SENT else "shuffle_hash")
-    dealt = known.join(compared, F.col("doc_id") == F.col("rep")).select("rep", "set", "cluster", "blocks", "text")
-    dealt = dealt.mapInArrow(set_contents(n), "rep long, set long, cluster long, blocks int, shingles binary").withColumn("own", F.pmod("set", "blocks").cast("int"))
+    dealt = known.join(compared, F.col("doc_id") == F.col("rep")).select("rep", "set", "cluster", "groups", "text")
+    dealt = dealt.mapInArrow(set_contents(n), "rep long, set long, cluster long, groups array<struct<band:int,blocks:int>>, shingles binary")
+    dealt = dealt.select("rep", "set", "cluster", "shingles", F.inline("groups")).withColumn("own", F.pmod("set", "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep", "shingles")
-    links = components(dealt.groupBy("cluster", "i", "j").applyInArrow(linked(percent), "a long, b long"))
+    dealt = dealt.select("cluster", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep", "shingles")
+    links = components(dealt.groupBy("cluster", "band", "i", "j").applyInArrow(linked(percent), "a long, b long"))
     reps = distinct.select("cluster", "set", "rep").join(links, F.col("rep") == F.col("node"), "left").select("cluster", "set", F.coalesce("component", "rep").alias("component"))
     return sets.join(reps, ["cluster", "set"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

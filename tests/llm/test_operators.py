@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyrank.llm import decontamination, fingerprints, main_text, mixing, near_duplicates, shards, token_counts, toxicity
+from tallyrank.llm.components import components
 
 SCHEMA = "doc_id long, text string, source string, shard string"
 
@@ -128,3 +129,10 @@ def test_pages_give_their_article():
         many words to read.</p><aside>Buy this</aside><p>Last one here.</p></div><section id="comments"><p>Nice!</p></section><footer>(c)</footer>"""
     assert main_text.main_text(page, known) == "A & B First bold line. Second, with many words to read. Last one here."
     assert main_text.main_text("", known) == "" and main_text.main_text("<nav>x</nav><", known) in ("", "<")
+
+
+def test_components_join_long_chains_and_hubs(spark):
+    chain, hub = [(i + 1, i) for i in range(100, 160)], [(i, 500) for i in range(501, 560)]
+    rows = [*chain, *hub, (160, 100), (7, 7), (900, 559)]
+    found = {r["node"]: r["component"] for r in components(spark.createDataFrame(rows, "a long, b long").repartition(7)).collect()}
+    assert found == {**{i: 100 for i in range(100, 161)}, **{i: 500 for i in [*range(500, 560), 900]}}
