@@ -57,15 +57,13 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes of the links ``a``, ``b``.
 
-    Tasks first join what links they hold. Then large and small stars alternate
+    Links that many tasks have found are sent on once. Tasks first join what links they hold. Then large and small stars alternate
     until each node points to its component's least node. Every pass is a join
     of links with one row for each node, so a node with many links is split like
     any skewed join.
     """
-    links = links.where("a <> b").select("a", "b")
-    for _ in range(2):
-        links = links.mapInArrow(shortened, "a long, b long").distinct()
-    links = materialize(links)
+    links = links.where("a <> b").select("a", "b").distinct()
+    links = materialize(links.mapInArrow(shortened, "a long, b long").distinct())
     before = None
     while True:
         links = materialize(_star(_star(links, True), False))

@@ -2,16 +2,18 @@
 
 Two sets as similar as asked, and so of nearly equal size, differ in at most k
 shingles. The shingles' domain is partitioned so finely that in some partition
-the two differ at most once. That partition is cut in three, and each pair of
-the thirds gives a signature: one of them is shared. There are some partitions
-more than needed, so that those with hardly a shingle can be left out. So documents without a
+the two differ at most twice. That partition is cut in quarters, and each pair
+of quarters gives a signature: one of them is shared. So documents without a
 common signature can't be linked. Those that share one form candidate
-clusters, and in these every pair of distinct sets is compared exactly.
+clusters, and in these every pair of distinct sets is compared exactly. Most
+near copies have the same sketch of three least hashes, and the clusters join
+sketches, so that copies with hundreds of common signatures hardly cause links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 from math import log
 
 import numpy as np
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from . import arrays, buckets
-from .components import components
+from .components import components, shortened
 from .documents import read_table
 
+#: A partition is cut in so many cells, and similar sets differ in at most so many shingles of some partition.
+CELLS, DIFFER = 4, 2
 #: Signatures of fewer shingles go only where a set has too few richer partitions to be sure of its partners.
 RICH = 3
 #: Shingles that at most so many sets of a group hold are rare.
@@ -33,7 +37,7 @@ KEYS_SENT = 500_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-_NAMES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set", pa.int64())])
+_NAMES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set", pa.int64()), ("sketch", pa.int64())])
 _GROUPS = pa.list_(pa.struct([("band", pa.int32()), ("blocks", pa.int32())]))
 _CONTENTS = pa.schema([("rep", pa.int64()), ("set", pa.int64()), ("cluster", pa.int64()), ("groups", _GROUPS), ("shingles", pa.binary())])
 
@@ -69,28 +73,38 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     band = np.searchsorted(ends, sizes, side="right")
     for step in (0, 1):  # as the larger one of a pair, and as the smaller one
         largest = ends[band + step] - 1
-        parts = np.where(sizes > 0, ((100 - percent) * largest // (100 + percent) + 1) * 4 // 3, 0)
+        parts = np.where(sizes > 0, 2 * (100 - percent) * largest // (100 + percent) // (DIFFER + 1) + 1, 0)
         base = np.cumsum(parts) - parts
-        cell = base[of] + (arrays.mixed(values, 5) % parts[of].astype(np.uint64)).astype(np.int64)
-        third = cell * 3 + (arrays.mixed(values, 6) % np.uint64(3)).astype(np.int64)
-        sums = np.zeros(int(parts.sum()) * 3, np.uint64)
-        np.add.at(sums, third, arrays.mixed(values, 7))
-        held = np.bincount(third, minlength=len(sums)).reshape(-1, 3)
-        sums = sums.reshape(-1, 3)
+        part = base[of] + (arrays.mixed(values, 5) % parts[of].astype(np.uint64)).astype(np.int64)
+        cell = part * CELLS + (arrays.mixed(values, 6) % np.uint64(CELLS)).astype(np.int64)
+        sums = np.zeros(int(parts.sum()) * CELLS, np.uint64)
+        np.add.at(sums, cell, arrays.mixed(values, 7))
+        held = np.bincount(cell, minlength=len(sums)).reshape(-1, CELLS)
+        sums = sums.reshape(-1, CELLS)
         own = np.repeat(np.arange(len(sets)), parts)
-        # the partner differs in at most so many shingles, hence at most once in all but half as many partitions
+        # a partner differs in at most so many shingles, and only in a share of these partitions more than DIFFER times
         most = (100 - percent) * (sizes + np.minimum(largest, sizes * 100 // percent)) // (100 + percent)
-        rich = held.sum(1) - held.max(1, initial=0) >= RICH
-        few = np.bincount(own, rich, len(sets)) <= most // 2
+        rich = np.sort(held, 1)[:, :CELLS - DIFFER].sum(1) >= RICH
+        few = np.bincount(own, rich, len(sets)) <= most // (DIFFER + 1)
         name = ((band + step)[own] << 40) + np.arange(len(own)) - base[own]
-        for left_out in range(3):
-            one, two = (left_out + 1) % 3, (left_out + 2) % 3
-            sent = (held[:, one] + held[:, two] >= RICH) | few[own]
-            out.append(arrays.mixed((sums[:, one] + sums[:, two])[sent] ^ arrays.mixed(name[sent].astype(np.uint64), 10 + left_out)))
+        for i, cells in enumerate(map(list, combinations(range(CELLS), CELLS - DIFFER))):
+            sent = (held[:, cells].sum(1) >= RICH) | few[own]
+            out.append(arrays.mixed(sums[:, cells].sum(1)[sent] ^ arrays.mixed(name[sent].astype(np.uint64), 10 + i)))
             owner.append(own[sent])
     return np.concatenate(out), np.concatenate(owner)
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """A positive hash of each set's least shingles in three orders; 0 for an empty set."""
+    sizes = np.array([len(s) for s in sets])
+    held, out = sizes > 0, np.zeros(len(sets), np.uint64)
+    if held.any():
+        values, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[held]
+        for seed in (20, 21, 22):
+            out[held] = arrays.mixed(out[held] ^ np.minimum.reduceat(arrays.mixed(values, seed), starts), seed)
+    return (out >> np.uint64(1)).astype(np.int64)
+
+
 def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index of the least node of each key, and the distinct links of the others to it."""
     order = np.lexsort((nodes, keys))
@@ -102,14 +116,15 @@ def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def signer(n: int, percent: int, n_buckets: int):
-    """A function for ``mapInArrow``: signatures by bucket; of documents that share one in a piece of the input, one sends it on."""
+    """A function for ``mapInArrow``: signatures by bucket; of sketches that share one in a piece of the input, one sends it on."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = buckets.Outbox()
         for batch in batches:
             for piece in arrays.pieces(batch, "text", 4 << 20):
-                keys, owner = signatures(shingle_sets(piece.column("text"), n), percent)
-                nodes = piece.column("doc_id").to_numpy()[owner]
+                sets = shingle_sets(piece.column("text"), n)
+                keys, owner = signatures(sets, percent)
+                nodes = sketches(sets)[owner]
                 sent, a, b = stars(keys, nodes)
                 out.add((-1 - a % n_buckets).astype(np.int32), (a, b.astype(np.uint64)))
                 sent = np.sort(sent)
@@ -122,7 +137,7 @@ def signer(n: int, percent: int, n_buckets: int):
 
 
 def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents with a common signature, from gathered buckets; each signature links to its least document."""
+    """Links between sketches with a common signature, from gathered buckets; each signature links to its least sketch."""
     held = None
     for bucket, fresh, (nodes, keys), _ in buckets.blocks(batches):
         if bucket < 0:
@@ -136,19 +151,25 @@ def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=_LINKS)
 
 
+def joined_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The candidates of a task joined among themselves, so that a link found in many buckets is sent once."""
+    yield from shortened(candidates(batches))
+
+
 def names(sets: list[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each set."""
     return np.array([arrays.mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).astype(np.int64)
 
 
 def set_names(n: int):
-    """A function for ``mapInArrow``: size and hash of each document's set."""
+    """A function for ``mapInArrow``: size, hash and sketch of each document's set."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in arrays.pieces(batch, "text", 4 << 20):
                 sets = shingle_sets(piece.column("text"), n)
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names(sets))], schema=_NAMES)
+                columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(names(sets)), pa.array(sketches(sets))]
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *columns], schema=_NAMES)
 
     return run
 
@@ -215,16 +236,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, sets_per_blo
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id is not null")
     packed = buckets.gathered(known.mapInArrow(signer(n, percent, buckets.bucket_count(docs, bytes_per_bucket=4 << 20)), buckets.SCHEMA))
-    clusters = components(packed.mapInArrow(candidates, "a long, b long"))
-    sets = docs.mapInArrow(set_names(n), "doc_id long, n_shingles long, set long")
-    sets = materialize(sets.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id", "left"))
+    clusters = components(packed.mapInArrow(joined_candidates, "a long, b long"))
+    sets = docs.mapInArrow(set_names(n), "doc_id long, n_shingles long, set long, sketch long")
+    sets = sets.join(clusters, F.col("sketch") == F.col("node"), "left")
+    sets = materialize(sets.select("doc_id", "n_shingles", "set", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "sketch")).alias("cluster")))
     distinct = sets.where("cluster is not null and n_shingles > 0").groupBy("cluster", "set").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"))
     distinct = materialize(distinct)
     # similar sets lie in one band of sizes or in neighbours, and a group holds two neighbouring bands
     band = F.floor(F.log("size") / (1.001 * log(100 / percent))).cast("int") if percent < 100 else F.col("size").cast("int")
     grouped = distinct.withColumn("band", F.explode(F.array(band, band + 1)))
     blocks = grouped.groupBy("cluster", "band").agg(F.greatest(F.ceil(F.count("*") / sets_per_block), F.ceil(F.sum("size") * 8 / bytes_per_block)).cast("int").alias("blocks"), F.count("*").alias("n"))
-    compared = grouped.join(blocks.where("n > 1"), ["cluster", "band"]).groupBy("rep", "set", "cluster").agg(F.collect_list(F.struct("band", "blocks")).alias("groups"))
+    # keyed by the negated cluster, so that the join shuffles both sides anew and can split a cluster with many sets
+    blocks = blocks.where("n > 1").select((-F.col("cluster")).alias("key"), F.col("band").alias("of"), "blocks")
+    compared = grouped.join(blocks, (-F.col("cluster") == F.col("key")) & (F.col("band") == F.col("of"))).groupBy("rep", "set", "cluster").agg(F.collect_list(F.struct("band", "blocks")).alias("groups"))
     compared = materialize(compared)
     # few texts need comparing; while their keys are small enough to send around, the other texts aren't shuffled
     compared = compared.hint("broadcast" if compared.count() <= KEYS_SENT else "shuffle_hash")
