@@ -90,19 +90,23 @@ def one_delivery(wagers: DataFrame) -> DataFrame:
 
 
 def hourly_rollup(wagers_utc: DataFrame) -> DataFrame:
-    """Stake sum (null as 0) and wager count per UTC hour, user and game.
+    """The hourly sums that are positive."""
+    return hourly_sums(wagers_utc).filter(F.col("stake_sum") > 0)
+
+
+def hourly_sums(wagers_utc: DataFrame, *keys: str) -> DataFrame:
+    """Stake sum (null as 0) and wager count per UTC hour, user and game, and per further ``keys``.
 
     Expects one delivery per wager and ``bet_time_utc``. A wager exactly on the
     hour belongs to the hour that starts then; rows are stamped with the hour's
-    end. Only groups with a positive sum are kept.
+    end.
     """
     rows = (wagers_utc.filter(F.col("game_id").isNotNull())
                       .withColumn("account", norm_account("account"))
                       .withColumn("hour_end", hour_end("bet_time_utc")))
-    return (rows.groupBy("hour_end", *USER, "game_id")
+    return (rows.groupBy(*keys, "hour_end", *USER, "game_id")
                 .agg(F.sum(F.coalesce("stake", F.lit(0).cast("decimal(18,2)"))).cast("decimal(18,2)").alias("stake_sum"),
-                     F.count(F.lit(1)).alias("bet_count"))
-                .filter(F.col("stake_sum") > 0))
+                     F.count(F.lit(1)).alias("bet_count")))
 
 
 def merge_shard_rollups(facts: DataFrame) -> DataFrame:

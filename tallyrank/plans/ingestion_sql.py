@@ -64,6 +64,23 @@ GROUP BY 1, site_id, 3, game_id
 HAVING sum(coalesce(stake, 0)) > 0
 """
 
+LOAD_HOURLY_FACTS_SQL = f"""
+WITH sums AS (
+  SELECT provider_id, date_trunc('hour', bet_time_utc) AS load_hour, sum(coalesce(stake, 0)) AS stake, count(*) AS n
+  FROM (SELECT f.*, f.bet_time - to_hours(p.utc_offset_hours) AS bet_time_utc
+        FROM ({FIRST_DELIVERY}) f JOIN providers p ON p.provider_id = f.provider_id)
+  WHERE game_id IS NOT NULL
+  GROUP BY provider_id, 2, site_id, lower(rtrim(account)), game_id),
+hours AS (
+  SELECT provider_id, date_trunc('hour', load_hour) AS load_hour FROM load_status
+  WHERE load_hour IS NOT NULL AND provider_id IN (SELECT provider_id FROM providers)
+  UNION SELECT provider_id, load_hour FROM sums)
+SELECT h.provider_id, h.load_hour, CASE WHEN count(s.n) > 0 THEN 'Success' ELSE 'Empty' END AS status,
+       count(s.n) AS n_facts, coalesce(sum(s.n), 0) AS n_wagers, CAST(coalesce(sum(s.stake), 0) AS DECIMAL(28,2)) AS stake_sum
+FROM hours h LEFT JOIN sums s ON s.provider_id = h.provider_id AND s.load_hour = h.load_hour AND s.stake > 0
+GROUP BY h.provider_id, h.load_hour
+"""
+
 MERGE_SHARD_ROLLUPS_SQL = """
 SELECT hour_end, site_id, account, game_id, CAST(sum(stake_sum) AS DECIMAL(18,2)) AS stake_sum,
        sum(bet_count) AS bet_count, CAST(count(DISTINCT source_shard) AS INTEGER) AS n_shards

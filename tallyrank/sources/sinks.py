@@ -25,18 +25,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols, files_per_partition: int | None = None) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
     """Replace the partitions present in ``df``; other partitions stay.
 
-    With ``files_per_partition`` rows are first clustered by the partition
-    columns and a hash bucket of the row, so each output partition gets about
-    that many files, written by as many tasks; without it every task writes a
-    file into every partition it holds rows of.
+    Rows are first gathered by the partition columns. Adaptive execution splits
+    large partitions and joins small ones, so the number of files follows the
+    volume (``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each).
     """
-    if files_per_partition:
-        bucket = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-        df = df.repartition(*[F.col(c) for c in partition_cols], bucket)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *[F.col(c) for c in partition_cols]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
