@@ -2,12 +2,15 @@
 
 Two sets as similar as asked, and so of nearly equal size, differ in at most k
 shingles. The shingles' domain is partitioned so finely that in some partition
-the two differ at most twice. That partition is cut in quarters, and each pair
-of quarters gives a signature: one of them is shared. So documents without a
-common signature can't be linked. Those that share one form candidate
-clusters, and in these every pair of distinct sets is compared exactly. Most
-near copies have the same sketch of three least hashes, and the clusters join
-sketches, so that copies with hundreds of common signatures hardly cause links.
+the two differ at most three times. That partition is cut in quarters, and each
+quarter gives a signature: one of them is shared. With it go bit maps of the
+whole partition and of the next one, in which each shingle flips one of 32 bits.
+With the partitions in a ring, some partition differs at most three times and
+at most seven times together with the next, and so do the maps. Documents without
+such a common signature can't be linked. Those that have one form candidate clusters, and in these every pair of
+distinct sets is compared exactly. Most near copies have the same sketch of
+three least hashes, and the clusters join sketches, so that copies with hundreds
+of common signatures hardly cause links.
 """
 
 from __future__ import annotations
@@ -27,9 +30,7 @@ from .components import components, shortened
 from .documents import read_table
 
 #: A partition is cut in so many cells, and similar sets differ in at most so many shingles of some partition.
-CELLS, DIFFER = 4, 2
-#: Signatures of fewer shingles go only where a set has too few richer partitions to be sure of its partners.
-RICH = 3
+CELLS, DIFFER = 4, 3
 #: Shingles that at most so many sets of a group hold are rare.
 RARE = 32
 #: Up to so many rows of three numbers and two groups are broadcast, about 60 MB.
@@ -63,12 +64,12 @@ def band_ends(percent: int, size: int) -> list[int]:
     return ends
 
 
-def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the sets, and the index of the set of each."""
+def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of the sets, and of each the bit maps of its partition and the next, and the index of its set."""
     sizes = np.array([len(s) for s in sets])
     ends = np.array([*band_ends(percent, int(sizes.max(initial=0))), 0])
     ends[-1] = ends[-2] * 100 // percent + 1
-    values, out, owner = np.concatenate(sets), [], []
+    values, out, maps, owner = np.concatenate(sets), [], [], []
     of = np.repeat(np.arange(len(sets)), sizes)
     band = np.searchsorted(ends, sizes, side="right")
     for step in (0, 1):  # as the larger one of a pair, and as the smaller one
@@ -76,22 +77,22 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
         parts = np.where(sizes > 0, 2 * (100 - percent) * largest // (100 + percent) // (DIFFER + 1) + 1, 0)
         base = np.cumsum(parts) - parts
         part = base[of] + (arrays.mixed(values, 5) % parts[of].astype(np.uint64)).astype(np.int64)
-        cell = part * CELLS + (arrays.mixed(values, 6) % np.uint64(CELLS)).astype(np.int64)
+        place = arrays.mixed(values, 6)
+        cell = part * CELLS + (place % np.uint64(CELLS)).astype(np.int64)
+        flips = np.bincount(part * 32 + (place >> np.uint64(59)).astype(np.int64), minlength=32 * int(parts.sum()))
+        bits = np.packbits((flips & 1).astype(bool)).view(np.uint32).astype(np.uint64)
         sums = np.zeros(int(parts.sum()) * CELLS, np.uint64)
         np.add.at(sums, cell, arrays.mixed(values, 7))
-        held = np.bincount(cell, minlength=len(sums)).reshape(-1, CELLS)
         sums = sums.reshape(-1, CELLS)
         own = np.repeat(np.arange(len(sets)), parts)
-        # a partner differs in at most so many shingles, and only in a share of these partitions more than DIFFER times
-        most = (100 - percent) * (sizes + np.minimum(largest, sizes * 100 // percent)) // (100 + percent)
-        rich = np.sort(held, 1)[:, :CELLS - DIFFER].sum(1) >= RICH
-        few = np.bincount(own, rich, len(sets)) <= most // (DIFFER + 1)
-        name = ((band + step)[own] << 40) + np.arange(len(own)) - base[own]
+        at = np.arange(len(own)) - base[own]
+        following = base[own] + (at + 1) % parts[own]
+        name = ((band + step)[own] << 40) + at
         for i, cells in enumerate(map(list, combinations(range(CELLS), CELLS - DIFFER))):
-            sent = (held[:, cells].sum(1) >= RICH) | few[own]
-            out.append(arrays.mixed(sums[:, cells].sum(1)[sent] ^ arrays.mixed(name[sent].astype(np.uint64), 10 + i)))
-            owner.append(own[sent])
-    return np.concatenate(out), np.concatenate(owner)
+            out.append(arrays.mixed(sums[:, cells].sum(1) ^ arrays.mixed(name.astype(np.uint64), 10 + i)))
+            maps.append(bits | bits[following] << np.uint64(32))
+            owner.append(own)
+    return np.concatenate(out), np.concatenate(maps), np.concatenate(owner)
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -115,6 +116,21 @@ def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return order[new], links[:, 0], links[:, 1]
 
 
+def close(keys: np.ndarray, maps: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between nodes of equal keys, given in ascending order, whose maps differ as little as those of similar sets."""
+    at, step = np.arange(len(keys)), 0
+    a, b = [nodes[:0]], [nodes[:0]]
+    while len(at):
+        step += 1
+        at = at[:np.searchsorted(at, len(keys) - step)]
+        at = at[keys[at] == keys[at + step]]
+        flips = maps[at] ^ maps[at + step]
+        near = at[(np.bitwise_count(flips.astype(np.uint32)) <= DIFFER) & (np.bitwise_count(flips) <= 2 * DIFFER + 1)]
+        a.append(nodes[near])
+        b.append(nodes[near + step])
+    return np.concatenate(a), np.concatenate(b)
+
+
 def signer(n: int, percent: int, n_buckets: int):
     """A function for ``mapInArrow``: signatures by bucket; of sketches that share one in a piece of the input, one sends it on."""
 
@@ -123,12 +139,12 @@ def signer(n: int, percent: int, n_buckets: int):
         for batch in batches:
             for piece in arrays.pieces(batch, "text", 4 << 20):
                 sets = shingle_sets(piece.column("text"), n)
-                keys, owner = signatures(sets, percent)
+                keys, maps, owner = signatures(sets, percent)
                 nodes = sketches(sets)[owner]
-                sent, a, b = stars(keys, nodes)
-                out.add((-1 - a % n_buckets).astype(np.int32), (a, b.astype(np.uint64)))
+                sent, a, b = stars(keys ^ arrays.mixed(maps), nodes)
+                out.add((-1 - a % n_buckets).astype(np.int32), (a, np.zeros(len(a), np.uint32), b.astype(np.uint64)))
                 sent = np.sort(sent)
-                out.add((keys[sent] % np.uint64(n_buckets)).astype(np.int32), (nodes[sent], keys[sent] >> np.uint64(32) << np.uint64(32)))
+                out.add((keys[sent] % np.uint64(n_buckets)).astype(np.int32), (nodes[sent], (keys[sent] >> np.uint64(32)).astype(np.uint32), maps[sent]))
                 if out.full():
                     yield from out.flush()
         yield from out.flush()
@@ -137,16 +153,19 @@ def signer(n: int, percent: int, n_buckets: int):
 
 
 def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between sketches with a common signature, from gathered buckets; each signature links to its least sketch."""
+    """Links between sketches with a common signature, from gathered buckets."""
     held = None
-    for bucket, fresh, (nodes, keys), _ in buckets.blocks(batches):
+    for bucket, fresh, columns, _ in buckets.blocks(batches):
         if bucket < 0:
-            a, b = nodes, keys.astype(np.int64)
+            a, b = columns[0], columns[2].astype(np.int64)
         else:
             if not fresh:
-                nodes, keys = np.append(held[0], nodes), np.append(held[1], keys)
-            sent, a, b = stars(keys, nodes)
-            held = nodes[sent], keys[sent]
+                columns = [np.append(*c) for c in zip(held, columns, strict=True)]
+            nodes, keys, maps = columns
+            sent, a, b = stars(maps ^ arrays.mixed(keys.astype(np.uint64)), nodes)
+            sent = sent[np.argsort(keys[sent], kind="stable")]
+            held = [c[sent] for c in columns]
+            a, b = (np.concatenate(c) for c in zip((a, b), close(held[1], held[2], held[0]), strict=True))
         if len(a):
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=_LINKS)
 
@@ -224,7 +243,7 @@ def linked(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, sets_per_block: int = 1500, bytes_per_block: int = 8 << 20) -> DataFrame:
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_block: int = 1500, bytes_per_block: int = 8 << 20) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every row: the smallest ``doc_id`` it reaches over links.
 
     Two texts link where their sets of n-word shingles have a Jaccard similarity
@@ -262,7 +281,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, sets_per_blo
     return sets.join(reps, ["cluster", "set"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame, n: int = 5, percent: int = 85) -> DataFrame:
+def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The row of smallest ``doc_id`` of each group of near duplicates, with all its columns; rows without an id all stay."""
     kept = near_duplicates(docs, n, percent).where("component_id = doc_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))

@@ -46,6 +46,28 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, rows):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(component.values()))
 
 
+def test_copies_that_share_80_percent_are_near_duplicates(spark):
+    text = [f"w{i}" for i in range(100)]
+    docs = [(1, " ".join(text)), (2, " ".join(text[:90] + ["x"] * 3 + text[:7])), (3, " ".join(text[:80] + text[:20]))]
+    assert [r.doc_id for r in near_duplicates.one_of_each(spark.createDataFrame(docs, "doc_id long, text string")).orderBy("doc_id").collect()] == [1, 3]
+
+
+def test_all_similar_sets_are_candidates():
+    rng = np.random.default_rng(4)
+    sets = []
+    for size in [*range(1, 30), *range(30, 900, 29)]:
+        one = rng.integers(0, 2**63, size).astype(np.uint64)
+        for _ in range(4):
+            gone = rng.integers(0, size // 5 + 1)
+            sets.append(np.unique(np.append(one[gone:], rng.integers(0, 2**63, rng.integers(0, size // 5 + 1)).astype(np.uint64))))
+    keys, maps, owner = near_duplicates.signatures(sets, 80)
+    order = np.argsort(keys)
+    linked = {frozenset(p) for p in zip(*(c.tolist() for c in near_duplicates.close(keys[order], maps[order], owner[order])), strict=True)}
+    own = [set(s.tolist()) for s in sets]
+    similar = {frozenset((i, j)) for i in range(len(own)) for j in range(i) if 100 * len(own[i] & own[j]) >= 80 * len(own[i] | own[j])}
+    assert len(similar) > 50 and similar <= linked
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, rows):
     rng = random.Random(1)
     more = [(i, words(rng, 30), "a", None) for i in range(100, 900)]
