@@ -38,9 +38,9 @@ KEYS_SENT = 500_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-_NAMES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set", pa.int64()), ("sketch", pa.int64())])
+_NAMES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set", pa.int64()), ("sketch", pa.int64()), ("text_hash", pa.int64())])
 _GROUPS = pa.list_(pa.struct([("band", pa.int32()), ("blocks", pa.int32())]))
-_CONTENTS = pa.schema([("rep", pa.int64()), ("set", pa.int64()), ("cluster", pa.int64()), ("groups", _GROUPS), ("shingles", pa.binary())])
+_CONTENTS = pa.schema([("set", pa.int64()), ("cluster", pa.int64()), ("groups", _GROUPS), ("shingles", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -176,8 +176,8 @@ def joined_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def names(sets: list[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each set."""
-    return np.array([arrays.mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).astype(np.int64)
+    """A positive hash of each set."""
+    return (np.array([arrays.mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64) >> np.uint64(1)).astype(np.int64)
 
 
 def set_names(n: int):
@@ -188,7 +188,7 @@ def set_names(n: int):
             for piece in arrays.pieces(batch, "text", 4 << 20):
                 sets = shingle_sets(piece.column("text"), n)
                 columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(names(sets)), pa.array(sketches(sets))]
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *columns], schema=_NAMES)
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *columns, piece.column("text_hash")], schema=_NAMES)
 
     return run
 
@@ -211,7 +211,7 @@ def linked(percent: int):
     """A function for ``applyInArrow``: links that join the similar sets of one group, compared pair by pair."""
 
     def run(table: pa.Table) -> pa.Table:
-        nodes = table["rep"].to_numpy()
+        nodes = table["set"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets], np.float32)
         _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -243,22 +243,19 @@ def linked(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_block: int = 1500, bytes_per_block: int = 8 << 20) -> DataFrame:
-    """``n_shingles`` and ``component_id`` of every row: the smallest ``doc_id`` it reaches over links.
+def text_groups(docs: DataFrame, n: int, percent: int, sets_per_block: int, bytes_per_block: int) -> DataFrame:
+    """The columns of ``near_duplicates``, with ``text_hash`` and the ``group`` of linked texts; a text without words has none.
 
-    Two texts link where their sets of n-word shingles have a Jaccard similarity
-    of at least ``percent``. A text without words has no shingles and no links.
-    A row without ``doc_id`` links to nothing and has a null component. Equal
-    sets are compared once. A cluster of many sets is compared in pairs of
+    Equal sets are compared once. A cluster of many sets is compared in pairs of
     blocks, so no task holds more than two blocks.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     known = docs.where("doc_id is not null")
     packed = buckets.gathered(known.mapInArrow(signer(n, percent, buckets.bucket_count(docs, bytes_per_bucket=4 << 20)), buckets.SCHEMA))
     clusters = components(packed.mapInArrow(joined_candidates, "a long, b long"))
-    sets = docs.mapInArrow(set_names(n), "doc_id long, n_shingles long, set long, sketch long")
+    sets = docs.mapInArrow(set_names(n), "doc_id long, n_shingles long, set long, sketch long, text_hash long")
     sets = sets.join(clusters, F.col("sketch") == F.col("node"), "left")
-    sets = materialize(sets.select("doc_id", "n_shingles", "set", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "sketch")).alias("cluster")))
+    sets = materialize(sets.select("doc_id", "text_hash", "n_shingles", "set", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "sketch")).alias("cluster")))
     distinct = sets.where("cluster is not null and n_shingles > 0").groupBy("cluster", "set").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"))
     distinct = materialize(distinct)
     # similar sets lie in one band of sizes or in neighbours, and a group holds two neighbouring bands
@@ -271,20 +268,37 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_blo
     compared = materialize(compared)
     # few texts need comparing; while their keys are small enough to send around, the other texts aren't shuffled
     compared = compared.hint("broadcast" if compared.count() <= KEYS_SENT else "shuffle_hash")
-    dealt = known.join(compared, F.col("doc_id") == F.col("rep")).select("rep", "set", "cluster", "groups", "text")
-    dealt = dealt.mapInArrow(set_contents(n), "rep long, set long, cluster long, groups array<struct<band:int,blocks:int>>, shingles binary")
-    dealt = dealt.select("rep", "set", "cluster", "shingles", F.inline("groups")).withColumn("own", F.pmod("set", "blocks").cast("int"))
+    dealt = known.join(compared, F.col("doc_id") == F.col("rep")).select("set", "cluster", "groups", "text")
+    dealt = dealt.mapInArrow(set_contents(n), "set long, cluster long, groups array<struct<band:int,blocks:int>>, shingles binary")
+    dealt = dealt.select("set", "cluster", "shingles", F.inline("groups")).withColumn("own", F.pmod("set", "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("cluster", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep", "shingles")
+    dealt = dealt.select("cluster", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set", "shingles")
     links = components(dealt.groupBy("cluster", "band", "i", "j").applyInArrow(linked(percent), "a long, b long"))
-    reps = distinct.select("cluster", "set", "rep").join(links, F.col("rep") == F.col("node"), "left").select("cluster", "set", F.coalesce("component", "rep").alias("component"))
-    return sets.join(reps, ["cluster", "set"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    members = distinct.join(links, F.col("set") == F.col("node"), "left").select("cluster", "set", "rep", F.coalesce("component", "set").alias("group"))
+    members = members.join(members.groupBy("group").agg(F.min("rep").alias("least")), "group").drop("rep")
+    return sets.join(members, ["cluster", "set"], "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "text_hash", "group")
+
+
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_block: int = 1500, bytes_per_block: int = 8 << 20) -> DataFrame:
+    """``n_shingles`` and ``component_id`` of every row: the smallest ``doc_id`` it reaches over links.
+
+    Two texts link where their sets of n-word shingles have a Jaccard similarity
+    of at least ``percent``. A text without words has no shingles and no links.
+    A row without ``doc_id`` links to nothing and has a null component. Texts
+    that share a ``doc_id`` link only if they are similar.
+    """
+    return text_groups(docs, n, percent, sets_per_block, bytes_per_block).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The row of smallest ``doc_id`` of each group of near duplicates, with all its columns; rows without an id all stay."""
-    kept = near_duplicates(docs, n, percent).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """The row of smallest ``doc_id`` of each group of near duplicates, with all its columns; rows without an id all stay.
+
+    Different texts under one ``doc_id`` are documents of their own.
+    """
+    kept = text_groups(docs, n, percent, 1500, 8 << 20).where("component_id = doc_id")
+    kept = kept.groupBy("doc_id", F.coalesce("group", "text_hash")).agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash")
+    known = docs.withColumn("text_hash", F.xxhash64("text")).join(kept, ["doc_id", "text_hash"], "left_semi")
+    return known.dropDuplicates(["doc_id", "text_hash"]).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

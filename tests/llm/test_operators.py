@@ -52,6 +52,13 @@ def test_copies_that_share_80_percent_are_near_duplicates(spark):
     assert [r.doc_id for r in near_duplicates.one_of_each(spark.createDataFrame(docs, "doc_id long, text string")).orderBy("doc_id").collect()] == [1, 3]
 
 
+def test_different_texts_under_one_id_are_told_apart(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    docs = spark.createDataFrame([(1, one), (1, two), (1, two + " end"), (2, one + " end"), (3, two), (4, "c"), (4, "d")], "doc_id long, text string")
+    kept = sorted((r.doc_id, r.text[0]) for r in near_duplicates.one_of_each(docs).collect())
+    assert kept == [(1, "a"), (1, "b"), (4, "c"), (4, "d")]
+
+
 def test_all_similar_sets_are_candidates():
     rng = np.random.default_rng(4)
     sets = []
