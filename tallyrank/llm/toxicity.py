@@ -4,7 +4,8 @@ Every word is a bag of its character n-grams. Their vectors are averaged and
 a linear softmax reads the average; vectors and softmax are trained together.
 A misspelling that training never saw shares most of its n-grams with a word
 that it did see. One insult makes a long text toxic, so a text's odds are those
-of its words added up, not of their average.
+of its words added up, not of their average. For the same reason a very long
+run of letters, as in text without spaces, is read as many overlapping words.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _SCORES = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 #: Lengths of the n-grams; words are read with < before and > behind them.
 SIZES = (3, 4, 5, 6)
+#: Runs of more letters are read in windows of so many, each begun halfway through the one before.
+LONGEST, WINDOW = 40, 20
 
 
 class Subwords(NamedTuple):
@@ -36,8 +39,8 @@ class Subwords(NamedTuple):
 
 def ngrams(words: list[str], n_hashes: int) -> tuple[np.ndarray, np.ndarray]:
     """Word index and hashed n-gram of every n-gram of the words; each word has at least one."""
-    codes = np.frombuffer("".join(f"<{w[:40]}>" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    lengths = np.fromiter((min(len(w), 40) + 2 for w in words), np.int64, len(words))
+    codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
     of, values = np.repeat(np.arange(len(words)), lengths), arrays.mixed(codes, 3)
     word, gram = [], []
     for size in SIZES:
@@ -47,12 +50,20 @@ def ngrams(words: list[str], n_hashes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(word), np.concatenate(gram).astype(np.int64)
 
 
+def split(run: str) -> list[str]:
+    """The run of letters itself, or its windows if it is too long for a word."""
+    return [run] if len(run) <= LONGEST else [run[i:i + WINDOW] for i in range(0, len(run) - WINDOW // 2, WINDOW // 2)]
+
+
 def distinct_words(texts: Iterable[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """All words, and of each text its distinct words as pairs of text and word index."""
     index: dict[str, int] = {}
     text, word = [], []
     for i, t in enumerate(texts):
-        own = [index.setdefault(w, len(index)) for w in set(_WORD.findall((t or "").lower()))]
+        found = set(_WORD.findall((t or "").lower()))
+        if found and max(map(len, found)) > LONGEST:
+            found = {w for run in found for w in split(run)}
+        own = [index.setdefault(w, len(index)) for w in found]
         text.append(np.full(len(own), i))
         word.append(np.array(own, np.int64))
     return list(index), np.concatenate(text), np.concatenate(word)

@@ -149,6 +149,9 @@ def test_toxicity_knows_unseen_misspellings(spark):
     assert np.mean([(r.score >= 0.7) == (r.doc_id % 3 == 0) for r in held]) > 0.95
     more = spark.createDataFrame([(1, "a nastyfoool"), (2, "a bcd"), (3, None), (4, "")], "doc_id long, text string")
     assert [r.score >= 0.7 for r in toxicity.with_toxicity(more, model).collect()] == [True, False, False, False]
+    calm = "".join(words(rng, 40).split())
+    late = spark.createDataFrame([(1, calm), (2, calm + "nastyfool")], "doc_id long, text string")
+    assert [r.score >= 0.7 for r in toxicity.with_toxicity(late, model).collect()] == [False, True]
 
 
 def test_pages_give_their_article():
