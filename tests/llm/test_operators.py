@@ -139,6 +139,16 @@ def test_benchmark_texts_are_found_with_a_few_edits(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [2, 4, 5]
 
 
+def test_short_benchmark_texts_are_found_with_every_allowed_edit(spark):
+    items = ["abcdefghijklmnopqrstuvwxyz01234"[:n] for n in (12, 22, 31)]
+    edited = ["abcdef9hijkl", "abcdefg9ijklmn9pqrstuv", "abcdefg9ijklmno9qrstuvw9yz01234"]
+    docs = spark.createDataFrame([(i, f"00 {t} 77") for i, t in enumerate(edited)] + [(9, "nothing of the kind")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert {(0, 0), (1, 1), (2, 2)} <= found and all(d != 9 for d, _ in found)
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [9]
+
+
 def test_toxicity_knows_unseen_misspellings(spark):
     rng = random.Random(2)
     docs = [(i, words(rng, 50) + (" you nastyfool " if i % 3 == 0 else " ") + words(rng, 50)) for i in range(400)]
