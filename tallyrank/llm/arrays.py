@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +16,15 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.ones(1, np.uint64)
 
 
+def return_memory() -> None:
+    """Lets the process give large arrays back to the system as soon as they are freed, so that idle workers hold little.
+
+    Only the GNU allocator needs telling; others are left as they are.
+    """
+    with contextlib.suppress(AttributeError, OSError):
+        ctypes.CDLL(None).mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD
+
+
 def pieces(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of the batch with about ``limit`` bytes of text, at least one row each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
