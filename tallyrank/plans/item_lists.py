@@ -68,14 +68,16 @@ def excluded_games(t: Tables) -> DataFrame:
     return catalog.games_of_blocked_providers(t.game_catalog, t.blocked_providers)
 
 
-def diverse_lists(t: Tables, k: int = 10, cutoff: float = 0.1) -> DataFrame:
-    sim = similarity.item_cosine(matrix_of(t), MEMBER)
+def diverse_lists(t: Tables, k: int = 10, cutoff: float = 0.1, matrix: DataFrame | None = None) -> DataFrame:
+    sim = similarity.item_cosine(matrix_of(t) if matrix is None else matrix, MEMBER)
     return lists.diverse_neighbors(sim, game_facts(t), excluded_games(t), k, cutoff)
 
 
-def padded_lists(t: Tables, k: int = 10, cutoff: float = 0.1) -> DataFrame:
-    sources = matrix_of(t).select("game_id").distinct()
-    listed = lists.ordered_array(diverse_lists(t, k, cutoff), ["game_id"], "rank", "neighbor_id", "listed")
+def padded_lists(t: Tables, k: int = 10, cutoff: float = 0.1, matrix: DataFrame | None = None) -> DataFrame:
+    """Each game's list as ranked rows, built from ``matrix`` or the newest snapshot; hot games are the newest snapshot's."""
+    matrix = matrix_of(t) if matrix is None else matrix
+    sources = matrix.select("game_id").distinct()
+    listed = lists.ordered_array(diverse_lists(t, k, cutoff, matrix), ["game_id"], "rank", "neighbor_id", "listed")
     hot = lists.hot_array(hot_by_reach(t))
     filled = lists.backfill(listed, sources, ["game_id"], hot, k, self_col="game_id")
     return lists.explode_ranked(filled, ["game_id"], "_items", "_n_listed", "neighbor_id")
@@ -146,12 +148,14 @@ def backfill_item_lists(spark: SparkSession, tables: str, k: int = 10, cutoff: f
 
 
 def wide_item_lists(t: Tables, k: int = 10, cutoff: float = 0.1) -> DataFrame:
+    """One row per game of the matrix, also if its list is empty."""
     rows = padded_lists(t, k, cutoff)
     keys = catalog.game_keys(t.game_catalog)
     decoded = rows.join(keys.select(F.col("game_id").alias("neighbor_id"), F.col("game_key").alias("_key")),
                         "neighbor_id")
     wide = lists.to_slots(decoded, ["game_id"], "rank", "_key", range(1, k + 1), "top_")
-    return wide.join(keys.select("game_id", "provider_id", "game_code"), "game_id").select(
+    sources = keys.join(matrix_of(t), "game_id", "left_semi").select("game_id", "provider_id", "game_code")
+    return sources.join(wide, "game_id", "left").select(
         "provider_id", "game_code", *[f"top_{i}" for i in range(1, k + 1)])
 
 
