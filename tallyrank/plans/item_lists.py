@@ -166,26 +166,15 @@ def similar_item_lists(spark: SparkSession, tables: str, k: int = 10, cutoff: fl
 
 def truncated_svd(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """Leading singular values of the newest play-count matrix."""
-    import numpy as np
-    sigma = similarity.gram_spectrum(matrix_of(Tables(spark, tables)), MEMBER)
-    # The spectrum comes from the Gram matrix, whose rounding error is about
-    # eps x sigma_max² per entry; singular values below the square root of
-    # that scale are numerically zero.
-    tol = (sigma[0] if len(sigma) else 0.0) * 10 * np.sqrt(max(len(sigma), 1) * np.finfo(float).eps)
-    keep = [float(s) for s in sigma if s > tol][:k]
-    return spark.createDataFrame([(i + 1, s) for i, s in enumerate(keep)], "rank int, sigma double")
+    _, sigma, _, _ = similarity.components(matrix_of(Tables(spark, tables)), MEMBER, k=k)
+    return spark.createDataFrame([(i, float(s)) for i, s in enumerate(sigma, 1)], "rank int, sigma double")
 
 
 def energy_rank(spark: SparkSession, tables: str, share: float = 0.9) -> DataFrame:
     """Fewest singular components holding ``share`` of the matrix energy."""
-    import numpy as np
-    m = matrix_of(Tables(spark, tables))
-    total = float(m.select(F.sum(F.col("value").cast("double") ** 2)).first()[0] or 0.0)
-    sigma = similarity.gram_spectrum(m, MEMBER)
-    cum = np.cumsum(sigma ** 2)
-    k = int(np.searchsorted(cum, share * total * (1 - 1e-12)) + 1) if total > 0 else 0
-    at_k = float(cum[k - 1]) / total if k else 0.0
-    return spark.createDataFrame([(k, total, at_k)], "k int, total_energy double, share_at_k double")
+    _, sigma, _, total = similarity.components(matrix_of(Tables(spark, tables)), MEMBER, share=share)
+    at_k = float((sigma ** 2).sum()) / total if total else 0.0
+    return spark.createDataFrame([(len(sigma), total, at_k)], "k int, total_energy double, share_at_k double")
 
 
 #: Input checks whose failure doesn't stop publishing: new games have no players yet.

@@ -41,6 +41,24 @@ def test_truncated_svd_and_energy_rank_match_numpy(spark):
     assert e["share_at_k"] == pytest.approx(cum[k - 1] / total)
 
 
+@pytest.mark.parametrize("dense_items", [4096, 0])
+def test_components_equal_those_of_a_dense_decomposition(spark, dense_items):
+    from tallyrank.operators.similarity import components
+    rng = np.random.default_rng(3)
+    x = rng.poisson(0.4, (300, 150)) * rng.geometric(0.02, 150)
+    x[:, 7] = x[:, 8]
+    cells = [(u, 1000 + int(g), int(x[u, g])) for u, g in zip(*np.nonzero(x))]
+    cells = spark.createDataFrame([(int(u), g, v) for u, g, v in cells], "user long, game_id int, value long")
+    _, s, vt = np.linalg.svd(x[:, x.any(0)], full_matrices=False)
+    energy = np.cumsum(s ** 2)
+    for wanted, n in (({"k": 12}, 12), ({"share": 0.5}, int(np.argmax(energy >= 0.5 * energy[-1]) + 1)), ({"share": 0.9}, int(np.argmax(energy >= 0.9 * energy[-1]) + 1))):
+        ids, sigma, vectors, total = components(cells, ["user"], dense_items=dense_items, **wanted)
+        assert ids.tolist() == (1000 + np.flatnonzero(x.any(0))).tolist()
+        assert total == pytest.approx(energy[-1])
+        assert np.allclose(sigma, s[:n], rtol=1e-6)
+        assert np.allclose(np.abs(np.sum(vectors * vt[:n].T, axis=0)), 1, atol=1e-4)
+
+
 def test_top_k_by_dot_is_exact_across_chunks(spark, monkeypatch):
     rng = np.random.default_rng(11)
     q = rng.normal(size=(40, 5))

@@ -63,7 +63,7 @@ def test_spectrum_matches_dense_svd(spark):
     x[0] = 0.0  # an empty user row
     rows = [(1, str(u), g, float(x[u, g])) for u in range(30) for g in range(8) if x[u, g] > 0]
     df = spark.createDataFrame(rows, "site_id int, account string, game_id int, value double")
-    sigma = similarity.gram_spectrum(df, USER)
+    _, sigma, _, _ = similarity.components(df, USER, share=1.0)
     assert np.allclose(sigma, np.linalg.svd(x, compute_uv=False), atol=1e-8)
 
 
