@@ -3,15 +3,13 @@
 The model is ``r_ui ~ mean + b_u + b_i + p_u . q_i``. Biases come from two
 grouped averages (users, then items on what the users leave); the factors
 are Spark ML's ALS fitted on the residuals. The games dimension is bounded by
-the catalog, while users grow with the data, so every step keeps users
-distributed and only ever moves game-side data (factor rows of the catalog)
-to the executors, after a size check.
+the catalog, while users grow with the data; both stay distributed.
 
 Scoring every game for a set of query rows (users or games) is an exact
-top-k over a dot product. Game vectors are broadcast in chunks of checked
-size; each task scores its query rows against a chunk with numpy and keeps k
-per row, and the chunks' candidates are merged by a final top-k. Nothing
-proportional to users x games is ever materialised or shuffled.
+top-k over a dot product. Game vectors lie in tiles; each task scores its
+query rows against a tile with numpy and keeps k per row, and the tiles'
+candidates are merged by a final top-k. Nothing proportional to users x games
+is ever materialised or shuffled.
 """
 
 from __future__ import annotations
@@ -20,19 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyrank.functions.ordering import keep_top
 from tallyrank.operators.indexing import dense_index
 from tallyrank.session import ensure_checkpoint_dir
 
-# Upper bound on the bytes of game vectors shipped to executors at once.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-# Score cells (query rows x targets) held by one task at a time.
-SCORE_BLOCK_CELLS = 4_000_000
-# Upper bound on the bytes of all target vectors gathered before chunking.
-DRIVER_LIMIT_BYTES = 1024 * 1024 * 1024
+# Targets that a task holds at once, and query rows that it scores together.
+TILE_ROWS, QUERY_ROWS = 200_000, 512
+# Scores are compared after rounding, so that the order of summation doesn't decide ties.
+SCORE_PLACES = 9
 
 
 @dataclass
@@ -108,98 +107,123 @@ def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return rows.withColumn("prediction", pred).drop("_bu", "_pu", "_bi", "_qi")
 
 
-# ---- exact top-k of a dot product against broadcast game chunks ---------------
-
-def _chunks(targets: pd.DataFrame, dim: int):
-    per_row = 8 * (dim + 2)
-    size = max(1, BROADCAST_LIMIT_BYTES // per_row)
-    for s in range(0, len(targets), size):
-        yield targets.iloc[s:s + size]
-
-
-def _top_k_kernel(key_cols, ids: np.ndarray, mat: np.ndarray, add: np.ndarray, k: int | None, skip_self: bool,
-                  normalise: bool):
-    rows_per_block = max(1, SCORE_BLOCK_CELLS // max(1, len(ids)))
+# ---- exact top-k of a dot product, tile by tile ---------------------------------
+
+class Tile:
+    """Some targets, longest vectors first, and the best of them for query vectors."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, add: np.ndarray, k: int | None, cosine: bool):
+        norms = np.linalg.norm(vectors, axis=1)
+        if cosine:
+            ids, vectors, add, norms = (x[norms > 0] for x in (ids, vectors, add, norms))
+            vectors, norms = vectors / norms[:, None], np.ones(len(norms))
+        order = np.argsort(-norms, kind="stable")
+        self.ids, self.vectors, self.add, self.norms = ids[order], vectors[order], add[order], norms[order]
+        # the most that a target from here on can add to its product
+        self.most = np.maximum.accumulate(self.add[::-1])[::-1]
+        self.k, self.cosine = k, cosine
+
+    def best(self, queries: np.ndarray, own: np.ndarray, slice_rows: int = 4096) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, target id and score, the ``k`` best of each query by rounded score and id.
+
+        Targets are read slice by slice. A query is done as soon as the norms
+        of what is left can't beat its k-th best score. ``own`` is the target
+        that each query must leave out.
+        """
+        length = np.linalg.norm(queries, axis=1)
+        if self.cosine:
+            live = np.flatnonzero(length > 0)
+            queries = queries / np.where(length > 0, length, 1)[:, None]
+            length = np.ones(len(length))
+        else:
+            live = np.arange(len(queries))
+        found = (np.empty(0, int), np.empty(0, np.int64), np.empty(0))
+        for at in range(0, len(self.ids), slice_rows):
+            part = slice(at, at + slice_rows)
+            scores = np.round(queries[live] @ self.vectors[part].T + self.add[part], SCORE_PLACES)
+            scores[own[live][:, None] == self.ids[part]] = -np.inf
+            least = np.full(len(live), -np.inf)
+            if self.k and self.k < scores.shape[1]:
+                least = np.partition(scores, -self.k, axis=1)[:, -self.k]
+            q, t = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            found = tuple(map(np.concatenate, zip(found, (live[q], self.ids[part][t], scores[q, t]), strict=True)))
+            if self.k:
+                order = np.lexsort((found[1], -found[2], found[0]))
+                found = tuple(f[order] for f in found)
+                place = np.arange(len(order)) - np.searchsorted(found[0], found[0])
+                last = np.full(len(queries), -np.inf)
+                last[found[0][place == self.k - 1]] = found[2][place == self.k - 1]
+                found = tuple(f[place < self.k] for f in found)
+                if at + slice_rows < len(self.ids):
+                    most = length[live] * self.norms[at + slice_rows] + self.most[at + slice_rows]
+                    live = live[most + 10.0 ** -SCORE_PLACES >= last[live]]
+        return found
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().astype(float).reshape(len(column), -1)
+
+
+def _tile_join(schema: pa.Schema, n_keys: int, k: int | None, cosine: bool):
+    """A function for ``mapInArrow`` over tiles, each with its targets first and then the queries that visit it."""
 
     def run(batches):
+        current, targets, tile = None, [], None
         for batch in batches:
-            for s in range(0, len(batch), rows_per_block):
-                yield from score(batch.iloc[s:s + rows_per_block])
-
-    t_norm = np.linalg.norm(mat, axis=1) if normalise else None
-
-    def score(pdf):
-        if pdf.empty:
-            return
-        q = np.stack(pdf["_vec"].to_numpy()).astype(np.float64)
-        scores = q @ mat.T + add[None, :]
-        if normalise:
-            qn = np.linalg.norm(q, axis=1)
-            denom = qn[:, None] * t_norm[None, :]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                scores = np.where(denom > 0, scores / denom, np.nan)
-        if skip_self:
-            scores = np.where(pdf["_qid"].to_numpy()[:, None] == ids[None, :], np.nan, scores)
-        scores = np.where(np.isnan(scores), -np.inf, scores)
-        m = scores.shape[1]
-        if k is None or k >= m:
-            pick = np.tile(np.arange(m), (len(pdf), 1))
-        else:
-            pick = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-        chosen = np.take_along_axis(scores, pick, axis=1)
-        keep = np.isfinite(chosen)
-        row = np.repeat(np.arange(len(pdf)), pick.shape[1]).reshape(pick.shape)[keep]
-        out = {c: pdf[c].to_numpy()[row] for c in key_cols}
-        out["_target"] = ids[pick[keep]].astype(np.int64)
-        out["_score"] = chosen[keep]
-        yield pd.DataFrame(out)
+            where = np.stack([batch.column(c).to_numpy() for c in ("_tile", "_group", "_query")])
+            edges = [0, *(np.flatnonzero(np.any(np.diff(where) != 0, axis=0)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(edges, edges[1:]):
+                if a == b:
+                    continue
+                part = batch.slice(a, b - a)
+                if tuple(where[:2, a]) != current:
+                    current, targets, tile = tuple(where[:2, a]), [], None
+                if not where[2, a]:
+                    targets.append((part.column("_id").to_numpy(), _vectors(part.column("_vector")), part.column("_add").to_numpy()))
+                elif targets or tile:
+                    if tile is None:
+                        tile, targets = Tile(*map(np.concatenate, zip(*targets)), k, cosine), []
+                    for i in range(0, part.num_rows, QUERY_ROWS):
+                        some = part.slice(i, QUERY_ROWS)
+                        query, ids, scores = tile.best(_vectors(some.column("_vector")), some.column("_id").to_numpy())
+                        keys = [c.take(pa.array(query)) for c in some.columns[:n_keys]]
+                        yield pa.RecordBatch.from_arrays([*keys, pa.array(ids), pa.array(scores)], schema=schema)
+
     return run
 
 
 def top_k_by_dot(queries: DataFrame, key_cols, vec_col: str, targets: DataFrame, target_id: str,
                  target_vec: str, k: int | None, out_col: str | None = None, target_add: str | None = None,
-                 skip_self_col: str | None = None, cosine: bool = False) -> DataFrame:
+                 skip_self_col: str | None = None, cosine: bool = False, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Best ``k`` targets per query row by ``q . t (+ add_t)``, or by cosine.
 
-    ``targets`` must be bounded (a catalog-sized side): it is collected in
-    chunks of at most ``BROADCAST_LIMIT_BYTES`` and each chunk is scored on
-    the executors where the query rows already are, with no shuffle. With
-    several chunks, their candidates are merged by one more top-k per query
-    row. ``k=None`` keeps every target. Returns ``key_cols, <out_col>,
+    Targets are dealt into tiles of about ``tile_rows``, and every query row
+    visits each tile once; neither side passes through the driver. A tile is
+    copied for groups of queries, so that all tasks have work. With several
+    tiles, their candidates are merged by one more top-k. Scores are rounded to
+    nine places and ties go to the lower id, so the tile size doesn't change the
+    answer. ``k=None`` keeps every target. Returns ``key_cols, <out_col>,
     score``, where ``out_col`` defaults to ``target_id``.
     """
     key_cols = list(key_cols)
-    target_col = out_col or target_id
-    tcols = [F.col(target_id).cast("long").alias("_id"), F.col(target_vec).alias("_v")]
-    tcols.append((F.col(target_add) if target_add else F.lit(0.0)).cast("double").alias("_a"))
-    n_targets = targets.count()
-    width = len(targets.select(target_vec).first()[0] or []) if n_targets else 0
-    if n_targets * 8 * (width + 2) > DRIVER_LIMIT_BYTES:
-        raise ValueError(f"{n_targets} target vectors exceed the checked size of {DRIVER_LIMIT_BYTES} bytes")
-    tpdf = targets.select(*tcols).toPandas()
-    qid = F.col(skip_self_col).cast("long") if skip_self_col else F.lit(None).cast("long")
-    q = queries.select(*key_cols, F.col(vec_col).alias("_vec"), qid.alias("_qid"))
-    out_schema = T.StructType([queries.schema[c] for c in key_cols]
-                              + [T.StructField("_target", T.LongType()), T.StructField("_score", T.DoubleType())])
-    dim = len(tpdf["_v"].iloc[0]) if len(tpdf) else 1
-    parts = []
-    for chunk in _chunks(tpdf, dim):
-        ids = chunk["_id"].to_numpy()
-        mat = np.stack(chunk["_v"].to_numpy()).astype(np.float64)
-        add = chunk["_a"].to_numpy().astype(np.float64)
-        kernel = _top_k_kernel(key_cols, ids, mat, add, k, skip_self_col is not None, cosine)
-        parts.append(q.mapInPandas(kernel, out_schema))
-    if not parts:
-        return queries.sparkSession.createDataFrame([], T.StructType(
-            out_schema.fields[:-2] + [T.StructField(target_col, T.IntegerType()),
-                                      T.StructField("score", T.DoubleType())]))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    if k is not None and len(parts) > 1:
-        w = Window.partitionBy(*key_cols).orderBy(F.col("_score").desc(), "_target")
-        scored = scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
-    return scored.select(*key_cols, F.col("_target").cast("int").alias(target_col), F.col("_score").alias("score"))
+    n_tiles = max(1, -(-targets.count() // tile_rows))
+    n_groups = max(1, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n_tiles)
+    own = F.col(skip_self_col).cast("long") if skip_self_col else F.lit(-1).cast("long")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    q = queries.select(*key_cols, F.pmod(F.xxhash64(*key_cols), F.lit(n_groups)).cast("int").alias("_group"), F.lit(1).alias("_query"),
+                       F.coalesce(own, F.lit(-1)).alias("_id"), F.col(vec_col).cast("array<double>").alias("_vector"), F.lit(0.0).alias("_add"), each(n_tiles).alias("_tile"))
+    add = F.col(target_add).cast("double") if target_add else F.lit(0.0)
+    t = targets.select(*[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in key_cols], F.lit(0).alias("_query"), F.col(target_id).cast("long").alias("_id"),
+                       F.col(target_vec).cast("array<double>").alias("_vector"), add.alias("_add"),
+                       F.pmod(F.xxhash64(target_id), F.lit(n_tiles)).cast("int").alias("_tile"), each(n_groups).alias("_group"))
+    met = t.unionByName(q).select(*key_cols, "_tile", "_group", "_query", "_id", "_vector", "_add")
+    met = met.repartition("_tile", "_group").sortWithinPartitions("_tile", "_group", "_query")
+    schema = T.StructType([T.StructField(c, queries.schema[c].dataType) for c in key_cols]
+                          + [T.StructField("_target", T.LongType()), T.StructField("score", T.DoubleType())])
+    scored = met.mapInArrow(_tile_join(to_arrow_schema(schema), len(key_cols), k, cosine), schema)
+    if k is not None and n_tiles > 1:
+        scored = keep_top(scored, key_cols, [F.desc("score"), "_target"], k).drop("rank")
+    return scored.select(*key_cols, F.col("_target").cast("int").alias(out_col or target_id), "score")
 
 
 # ---- latent similarity --------------------------------------------------------

@@ -59,22 +59,33 @@ def test_components_equal_those_of_a_dense_decomposition(spark, dense_items):
         assert np.allclose(np.abs(np.sum(vectors * vt[:n].T, axis=0)), 1, atol=1e-4)
 
 
-def test_top_k_by_dot_is_exact_across_chunks(spark, monkeypatch):
+@pytest.mark.parametrize("cosine, k", [(False, 4), (True, 4), (False, None)])
+def test_top_k_by_dot_is_the_same_for_any_tile_size(spark, cosine, k):
     rng = np.random.default_rng(11)
-    q = rng.normal(size=(40, 5))
-    t = rng.normal(size=(23, 5))
-    add = rng.normal(size=23)
-    qdf = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(q)], "qid int, v array<double>")
-    tdf = spark.createDataFrame([(100 + j, [float(v) for v in row], float(add[j])) for j, row in enumerate(t)],
-                                "gid int, v array<double>, b double")
-    monkeypatch.setattr(factors, "BROADCAST_LIMIT_BYTES", 8 * 7 * 5)  # five targets per chunk
-    monkeypatch.setattr(factors, "SCORE_BLOCK_CELLS", 10)  # two query rows per score block
-    got = factors.top_k_by_dot(qdf, ["qid"], "v", tdf, "gid", "v", 4, target_add="b").collect()
-    scores = q @ t.T + add[None, :]
-    want = {(i, 100 + j) for i in range(40) for j in np.argsort(-scores[i])[:4]}
-    assert {(r["qid"], r["gid"]) for r in got} == want
-    for r in got:
-        assert r["score"] == pytest.approx(scores[r["qid"], r["gid"] - 100])
+    q = rng.normal(size=(60, 5))
+    t = rng.normal(size=(230, 5)) * rng.geometric(0.2, 230)[:, None]
+    t[50:60] = t[40]  # ties go to the lower id
+    add = np.zeros(230) if cosine else rng.normal(size=230).round(1)
+    add[50:60] = add[40]
+    qdf = spark.createDataFrame([(i, f"u{i}", v) for i, v in enumerate(q.tolist())], "qid int, name string, v array<double>")
+    tdf = spark.createDataFrame([(j, v, b) for j, (v, b) in enumerate(zip(t.tolist(), add.tolist()))], "gid int, v array<double>, b double")
+    scores = q @ t.T + add
+    if cosine:
+        scores = scores / np.linalg.norm(q, axis=1)[:, None] / np.linalg.norm(t, axis=1)
+    want = {(i, f"u{i}", j) for i in range(60) for j in sorted((j for j in range(230) if j != i), key=lambda j: (-scores[i, j].round(9), j))[:k]}
+    for rows in (1000, 50):
+        got = factors.top_k_by_dot(qdf, ["qid", "name"], "v", tdf, "gid", "v", k, target_add="b", skip_self_col="qid", cosine=cosine, tile_rows=rows).collect()
+        assert len(got) == len(want) and {(r["qid"], r["name"], r["gid"]) for r in got} == want
+        assert all(r["score"] == pytest.approx(scores[r["qid"], r["gid"]], abs=1e-8) for r in got)
+
+
+def test_a_tile_stops_when_norms_rule_out_the_rest():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 8)) * np.geomspace(1, 0.001, 3000)[:, None]
+    tile = factors.Tile(np.arange(3000), vectors, np.zeros(3000), 5, False)
+    queries = rng.normal(size=(20, 8))
+    query, ids, _ = tile.best(queries, np.full(20, -1), slice_rows=100)
+    assert {(q, i) for q, i in zip(query, ids)} == {(q, i) for q in range(20) for i in np.argsort(-(queries[q] @ vectors.T))[:5]}
 
 
 def test_latent_cosine_equals_cosine_of_predicted_columns(spark):
