@@ -47,9 +47,12 @@ class FactorModel:
 
 def fit_biased_factors(ratings: DataFrame, user_cols, item_col: str = "game_id", rating_col: str = "score",
                        rank: int = 20, max_iter: int = 20, reg: float = 0.2, bias: bool = True,
-                       bias_reg: float = 1.0, seed: int = 1234) -> FactorModel:
+                       bias_reg: float = 1.0, seed: int = 1234, numbered: bool = False) -> FactorModel:
     """Fit biases by damped averages, then ALS factors on the residuals.
 
+    With ``numbered`` the one user column already holds whole numbers and is
+    used as it is; otherwise users are numbered first.
+
     ``bias=False`` fits the factors on ``rating - mean`` only. The residuals are
     scaled to unit spread for the fit, so that ``reg`` means the same for any
     range of ratings and doesn't outweigh narrow ones. ALS writes
@@ -72,8 +75,8 @@ def fit_biased_factors(ratings: DataFrame, user_cols, item_col: str = "game_id",
         rb = r.withColumn("_bu", F.lit(0.0)).withColumn("_bi", F.lit(0.0))
         ub = rb.select(*user_cols, "_bu").distinct()
         ib = rb.select(item_col, "_bi").distinct()
-    idx = dense_index(r, user_cols, "user_idx")
-    train = (rb.join(idx, list(user_cols))
+    idx = r.select(*user_cols).distinct() if numbered else dense_index(r, user_cols, "user_idx")
+    train = ((rb.withColumnRenamed(user_cols[0], "user_idx") if numbered else rb.join(idx, list(user_cols)))
                .select("user_idx", F.col(item_col).cast("int").alias("_item"),
                        (F.col("_r") - mean - F.col("_bu") - F.col("_bi")).alias("_res")))
     spread = train.select(F.stddev_pop("_res")).first()[0] or 1.0
@@ -88,7 +91,7 @@ def fit_biased_factors(ratings: DataFrame, user_cols, item_col: str = "game_id",
     uf = fitted.userFactors.select(F.col("id").alias("user_idx"), F.transform(F.col("features").cast("array<double>"), lambda x: x * spread).alias("factors"))
     gf = fitted.itemFactors.select(F.col("id").alias(item_col), F.col("features").cast("array<double>").alias("factors"))
     users = (idx.join(uf, "user_idx").join(ub, list(user_cols))
-                .select(*user_cols, "user_idx", F.col("_bu").alias("bias"), "factors"))
+                .select(*dict.fromkeys([*user_cols, "user_idx"]), F.col("_bu").alias("bias"), "factors"))
     games = gf.join(ib, item_col).select(item_col, F.col("_bi").alias("bias"), "factors")
     return FactorModel(float(mean), users, games, user_cols, item_col, rank)
 

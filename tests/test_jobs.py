@@ -3,6 +3,7 @@ nightly neighbour job, checked by their laws."""
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -12,19 +13,30 @@ from tallyrank.sources.tables import Tables
 
 
 def test_tuning_flags_the_lowest_test_error(spark):
-    ratings = models.training_ratings(Tables(spark, data_dir("sf0.001")))
     grid = {"rank": (2,), "max_iter": (3,), "reg": (0.1,), "bias": (True, False)}
-    rows = models.tune_factors_frame(ratings, grid, folds=2).collect()
-    assert len(rows) == 2
+    rows = models.tune_factors(spark, data_dir("sf0.001"), grid, folds=2).collect()
+    assert {r["bias"] for r in rows} == {True, False} and len(rows) == 2
     best = [r for r in rows if r["is_best"]]
     assert len(best) == 1 and best[0]["test_rmse"] == min(r["test_rmse"] for r in rows)
     assert all(r["train_rmse"] >= 0 and r["test_rmse"] >= 0 for r in rows)
 
 
-def test_compare_models_scores_six_models_on_four_metrics(spark):
+def test_tuning_prefers_the_rank_of_planted_factors(spark):
+    from tallyrank.operators.tuning import cross_validate
+    rng = np.random.default_rng(8)
+    taste, kind = rng.normal(size=(70, 3)), rng.normal(size=(40, 3))
+    ratings = [(1, f"u{u}", g, float(taste[u] @ kind[g] + 0.05 * rng.normal())) for u in range(70) for g in range(40)]
+    ratings = spark.createDataFrame(ratings, "site_id int, account string, game_id int, score double")
+    rows = cross_validate(ratings, ["site_id", "account"], {"rank": (1, 3), "reg": (0.01,), "max_iter": (8,)}, folds=3).collect()
+    one, three = (next(r for r in rows if r["rank"] == n) for n in (1, 3))
+    assert three["is_best"] and not one["is_best"]
+    assert three["train_rmse"] < three["test_rmse"] < one["test_rmse"] / 2
+
+
+def test_compare_models_scores_seven_models_on_four_metrics(spark):
     rows = models.compare_models_frame(Tables(spark, data_dir("sf0.001"))).collect()
-    assert {r["model"] for r in rows} == {"item_cosine", "svd_cosine", "factors", "hybrid", "vote", "hot"}
-    assert len(rows) == 24
+    assert {r["model"] for r in rows} == {"item_cosine", "svd_cosine", "latent_cosine", "factors", "hybrid", "vote", "hot"}
+    assert len(rows) == 28
     assert all(r["value"] is None or 0.0 <= r["value"] <= 1.0 for r in rows)
 
 
