@@ -196,9 +196,9 @@ def publish_similar_item_lists(spark: SparkSession, tables: str, database: str,
                       "input audit failed: " + ", ".join(r["check"] for r in failed))
         raise RuntimeError(f"input audit failed: {failed}")
     wide = wide_item_lists(t).select(F.lit(environment).alias("environment"), "provider_id", "game_code",
-                                     *TOP_COLS, F.lit(snapshot).cast("date").alias("snapshot"))
+                                     *TOP_COLS)
     target = f"{database}.item_lists_{environment}"
-    n = sinks.publish_to_table(wide, target, ["snapshot"])
+    n = sinks.publish_day(wide, target, snapshot)
     sinks.drop_old_partitions(spark, target, snapshot, retention_days)
     sinks.log_run(spark, log_path, "item_lists", environment,
                   dt.datetime.combine(snapshot, dt.time()), started, n)

@@ -209,13 +209,7 @@ def publish_personal_lists(spark: SparkSession, tables: str, target_root: str, r
         time.sleep(poll_s)
     wide = personal_lists_frame(t, run_at)
     text = F.concat_ws("|", F.col("site_id").cast("string"), F.col("account"))
-    out = wide.withColumn("bucket", stable_bucket(text, BUCKETS)).withColumn(
-        "snapshot_ts", F.lit(run_at).cast("timestamp_ntz"))
-    out = out.persist()
-    try:
-        n = out.count()
-        sinks.overwrite_partitions(out, f"{target_root}/personal_lists_{environment}", ["snapshot_ts", "bucket"])
-    finally:
-        out.unpersist()
+    out = wide.withColumn("bucket", stable_bucket(text, BUCKETS)).repartition("bucket")
+    n = sinks.publish_snapshot(out, f"{target_root}/personal_lists_{environment}", run_at, "snapshot_ts", ["bucket"])
     sinks.log_run(spark, log_path, "personal_lists", environment, run_at, started, n)
     return n

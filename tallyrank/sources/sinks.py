@@ -48,19 +48,16 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, columns) -> Da
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def publish_snapshot(df: DataFrame, path: str, snapshot: dt.date, col: str = "snapshot") -> int:
-    """Publish one day's rows into the target, replacing a previous run of that day.
+def publish_snapshot(df: DataFrame, path: str, snapshot: dt.date | dt.datetime, col: str = "snapshot", within=()) -> int:
+    """Publish one run's rows into the target folder, replacing a previous run of that day or time.
 
-    The day's partition is written as a whole, so a rerun without rows leaves it
-    empty. Returns the number of rows published, for the run log.
+    The run's partition is written as a whole, so a rerun without rows leaves it
+    empty. It may be divided further by the columns ``within``. Returns the
+    number of rows published, for the run log.
     """
-    day = df.drop(col).persist()
-    try:
-        n = day.count()
-        day.write.mode("overwrite").parquet(f"{path}/{col}={snapshot}")
-    finally:
-        day.unpersist()
-    return n
+    folder = f"{path}/{col}={str(snapshot).replace(':', '%3A')}"
+    df.drop(col).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*within).parquet(folder)
+    return df.sparkSession.read.schema(df.drop(col).schema).parquet(folder).count()
 
 
 def scratch_database(spark: SparkSession, name: str = "scratch") -> str:
@@ -100,6 +97,27 @@ def publish_to_table(df: DataFrame, table: str, partition_cols) -> int:
     return n
 
 
+def publish_day(df: DataFrame, table: str, day: dt.date, col: str = "snapshot") -> int:
+    """Publish one day's rows into a catalog table, replacing what it held of that day.
+
+    The rows are written to a new folder first. Then the day's partition is
+    pointed there, a single step in the catalog, so readers see the old day or
+    the new one, never a part. A rerun without rows leaves the day empty. Files
+    of the run before stay where they are, for readers that have begun with
+    them. The table is created on first use. Returns the number of rows.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn(col, F.lit(day).cast("date"))
+    if not spark.catalog.tableExists(table):
+        rows.limit(0).write.partitionBy(col).saveAsTable(table)
+    home = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
+    folder = f"{home}/{col}={day}/run-{uuid.uuid4().hex[:12]}"
+    rows.select(*[c for c in spark.table(table).columns if c != col]).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({col} = DATE'{day}') LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {table} PARTITION ({col} = DATE'{day}') SET LOCATION '{folder}'")
+    return spark.table(table).filter(F.col(col) == F.lit(day)).count()
+
+
 def drop_old_partitions(spark: SparkSession, table: str, as_of: dt.date, days: int,
                         col: str = "snapshot") -> list[str]:
     """Drop the date partitions ``col <= as_of - days`` of a catalog table.

@@ -26,6 +26,19 @@ def test_publishing_a_day_twice_replaces_it(spark):
     assert counts == {DAY(2024, 3, 18): 3, DAY(2024, 3, 19): 4}
 
 
+def test_a_day_published_again_is_replaced_as_a_whole(spark):
+    table = f"{sinks.scratch_database(spark, 'test')}.lists"
+    body = lambda n: rows(spark, DAY(2024, 3, 19), n).drop("snapshot")
+    assert sinks.publish_day(body(3), table, DAY(2024, 3, 18)) == 3
+    assert sinks.publish_day(body(5), table, DAY(2024, 3, 19)) == 5
+    before = spark.table(table).inputFiles()
+    assert sinks.publish_day(body(0), table, DAY(2024, 3, 19)) == 0
+    assert spark.read.parquet(*before).count() == 8  # a query that began before the switch still finds its files
+    assert {r["snapshot"]: r["count"] for r in spark.table(table).groupBy("snapshot").count().collect()} == {DAY(2024, 3, 18): 3}
+    sinks.drop_old_partitions(spark, table, DAY(2024, 3, 20), 1)
+    assert spark.table(table).count() == 0
+
+
 def test_expiry_drops_old_partitions_only(spark):
     table = f"{sinks.scratch_database(spark, 'test')}.lists"
     for d in (17, 18, 19):
