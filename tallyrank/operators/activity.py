@@ -9,7 +9,7 @@ shuffle and never lands whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.functions.keys import USER, norm_account
@@ -77,16 +77,16 @@ def utc_wagers(wagers: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def one_delivery(wagers: DataFrame) -> DataFrame:
-    """One row per wager_id: its earliest delivery.
+    """One row per wager_id: its earliest delivery, and how many there were.
 
-    Deliveries of a wager carry the same values apart from ``loaded_at``. The
-    earliest is picked with ``min`` over a struct led by ``loaded_at``, which
-    aggregates partially, so a wager delivered many times stays cheap.
+    Wagers are shuffled and sorted once, by id and ``loaded_at``; ties go to
+    the least values in column order. Select the needed columns before, so that
+    only they travel.
     """
-    cols = [c for c in wagers.columns if c != "wager_id"]
-    first = F.min(F.struct("loaded_at", *[c for c in cols if c != "loaded_at"])).alias("_d")
-    return (wagers.groupBy("wager_id").agg(first, F.count(F.lit(1)).alias("n_deliveries"))
-                  .select("wager_id", "_d.*", "n_deliveries"))
+    each = Window.partitionBy("wager_id")
+    first = F.row_number().over(each.orderBy("loaded_at", *[c for c in wagers.columns if c not in ("wager_id", "loaded_at")]))
+    rows = wagers.withColumn("_nth", first).withColumn("n_deliveries", F.count(F.lit(1)).over(each))
+    return rows.filter("_nth = 1").drop("_nth")
 
 
 def hourly_rollup(wagers_utc: DataFrame) -> DataFrame:

@@ -130,3 +130,19 @@ SELECT j, (SELECT count(DISTINCT item) FROM counting WHERE slot <= j) AS n_items
          AS coverage
 FROM js
 """
+
+LIST_DIVERSITY_SQL = """
+WITH known AS (SELECT provider_id, game_code, min(game_id) AS game_id, arg_min(category, game_id) AS category FROM game_catalog
+               WHERE game_code IS NOT NULL GROUP BY provider_id, game_code),
+hot AS (SELECT p.snapshot, c.game_id FROM play_counts p JOIN game_catalog c ON c.provider_id = p.provider_id AND c.game_code = p.game_code
+        WHERE p.provider_id NOT IN (SELECT provider_id FROM blocked_providers WHERE provider_id IS NOT NULL) GROUP BY p.snapshot, c.game_id
+        QUALIFY row_number() OVER (PARTITION BY p.snapshot ORDER BY count(*) DESC, c.game_id) <= 10),
+slots AS (SELECT environment, snapshot, provider_id, game_code,
+                 unnest([top_1, top_2, top_3, top_4, top_5, top_6, top_7, top_8, top_9, top_10]) AS item FROM list_snapshots),
+l AS (SELECT s.environment, s.snapshot, a.category = b.category AS c, s.provider_id = b.provider_id AS p,
+             EXISTS (SELECT 1 FROM hot h WHERE h.snapshot = s.snapshot AND h.game_id = b.game_id) AS h
+      FROM slots s JOIN known a ON a.provider_id = s.provider_id AND a.game_code = s.game_code JOIN known b ON b.provider_id || ',' || b.game_code = s.item)
+SELECT e.environment, e.snapshot, count(l.p) AS n_listed, avg(CAST(l.c AS INTEGER)) AS same_category, avg(CAST(l.p AS INTEGER)) AS same_provider, avg(CAST(l.h AS INTEGER)) AS hot
+FROM (SELECT DISTINCT environment, snapshot FROM list_snapshots) e LEFT JOIN l ON l.environment = e.environment AND l.snapshot = e.snapshot
+GROUP BY e.environment, e.snapshot
+"""

@@ -100,3 +100,15 @@ SELECT * FROM (
 WHERE provider_id IN (SELECT provider_id FROM providers)
   AND provider_id NOT IN (SELECT provider_id FROM blocked_providers)
 """
+
+RELOAD_LATE_HOURS_SQL = f"""
+WITH good AS (SELECT provider_id, load_hour, max(updated_at) AS last_load FROM load_status
+              WHERE lower(trim(status)) IN ('success', 'empty') GROUP BY provider_id, load_hour),
+w AS (SELECT f.provider_id, date_trunc('hour', f.bet_time - to_hours(p.utc_offset_hours)) AS load_hour, f.loaded_at, coalesce(f.stake, 0) AS stake
+      FROM ({FIRST_DELIVERY}) f JOIN providers p ON p.provider_id = f.provider_id WHERE f.game_id IS NOT NULL)
+SELECT w.provider_id, w.load_hour, g.last_load, count(*) AS n_wagers,
+       count(*) FILTER (WHERE g.last_load IS NULL OR w.loaded_at > g.last_load) AS n_missed,
+       CAST(sum(w.stake) FILTER (WHERE g.last_load IS NULL OR w.loaded_at > g.last_load) AS DECIMAL(28,2)) AS missed_stake
+FROM w LEFT JOIN good g ON g.provider_id = w.provider_id AND g.load_hour = w.load_hour
+GROUP BY ALL HAVING n_missed > 0
+"""
