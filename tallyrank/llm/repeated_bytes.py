@@ -1,6 +1,6 @@
 """Suffix-array dedup: long byte strings that occur more than once are cut out.
 
-Prefix-free parsing keeps the suffix sort small. A rolling hash of the bytes
+Cutting into phrases keeps the suffix sort small. A rolling hash of the bytes
 sets triggers, and triggers cut texts into phrases. Each phrase travels, with
 the bytes that its windows reach into, to a bucket that its trigger decides,
 so equal windows meet. In a bucket the phrases are a dictionary: one whose
