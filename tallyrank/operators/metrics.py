@@ -65,21 +65,31 @@ def _discount(pos) -> F.Column:
     return F.log2(pos.cast("double") + F.lit(1.0))
 
 
-def ndcg(lists: DataFrame, relevance: DataFrame, user_cols, group_cols=()) -> DataFrame:
+def ndcg(lists: DataFrame, relevance: DataFrame, user_cols, group_cols=(), ideal: str = "listed") -> DataFrame:
     """dcg, idcg and ndcg per user (and group) of graded lists.
 
     ``lists`` has (group..., user..., rank, game_id) and ``relevance`` has
     (user..., game_id, rel); a listed game without a relevance row counts 0.
-    The ideal order re-sorts the listed games by relevance; ndcg is 0 when
-    idcg is 0.
+    With ``ideal="listed"`` the ideal order re-sorts the listed games by
+    relevance. With ``"all"`` it takes as many of the user's most relevant
+    games, listed or not, so a list also loses by what it leaves out. ndcg is 0
+    when idcg is 0.
     """
+    if ideal not in ("listed", "all"):
+        raise ValueError("ideal must be 'listed' or 'all'")
     keys = list(group_cols) + list(user_cols)
     rows = (lists.join(relevance.select(*user_cols, "game_id", "rel"), list(user_cols) + ["game_id"], "left")
                  .withColumn("rel", F.coalesce(F.col("rel").cast("double"), F.lit(0.0))))
-    ideal = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("rel").desc(), "rank"))
-    rows = rows.withColumn("_ideal", ideal)
+    resorted = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("rel").desc(), "rank"))
+    rows = rows.withColumn("_ideal", resorted)
     out = rows.groupBy(*keys).agg(F.sum(_gain(F.col("rel")) / _discount(F.col("rank"))).alias("dcg"),
-                                  F.sum(_gain(F.col("rel")) / _discount(F.col("_ideal"))).alias("idcg"))
+                                  F.sum(_gain(F.col("rel")) / _discount(F.col("_ideal"))).alias("idcg"), F.count(F.lit(1)).alias("_n"))
+    if ideal == "all":
+        place = F.row_number().over(Window.partitionBy(*user_cols).orderBy(F.col("rel").desc(), "game_id"))
+        best = relevance.withColumn("_place", place).select(*user_cols, "_place", (_gain(F.col("rel").cast("double")) / _discount(F.col("_place"))).alias("_best"))
+        best = out.select(*keys, "_n").join(best, list(user_cols)).filter(F.col("_place") <= F.col("_n")).groupBy(*keys).agg(F.sum("_best").alias("idcg"))
+        out = out.drop("idcg").join(best, keys, "left").fillna(0.0, ["idcg"]).select(*keys, "dcg", "idcg")
+    out = out.drop("_n")
     return out.withColumn("ndcg", F.coalesce(F.try_divide(F.col("dcg"), F.col("idcg")), F.lit(0.0)))
 
 
@@ -104,13 +114,16 @@ def recall(lists: DataFrame, test_pairs: DataFrame, user_cols) -> DataFrame:
     return out.withColumn("recall", F.col("n_hit").cast("double") / F.col("n_test").cast("double"))
 
 
-def graded_top(stats: DataFrame, user_cols, value_col: str = "amount", k: int = 12) -> DataFrame:
+def graded_top(stats: DataFrame, user_cols, value_col: str = "amount", k: int = 12, grade: str = "position") -> DataFrame:
     """Each user's top ``k`` items by value (then id) with a grade: the mean
-    position of the kept items sharing that value, 1 for the largest."""
+    position of the kept items sharing that value, 1 for the largest. With
+    ``grade="descending"`` the largest has the highest grade, ``k``."""
+    if grade not in ("position", "descending"):
+        raise ValueError("grade must be 'position' or 'descending'")
     keys = list(user_cols)
     top = keep_top(stats, keys, [F.col(value_col).desc(), "game_id"], k, "_pos")
-    grade = F.avg(F.col("_pos").cast("double")).over(Window.partitionBy(*keys, value_col))
-    return top.select(*keys, "game_id", value_col, grade.alias("grade"))
+    mean = F.avg(F.col("_pos").cast("double")).over(Window.partitionBy(*keys, value_col))
+    return top.select(*keys, "game_id", value_col, (mean if grade == "position" else F.lit(k + 1.0) - mean).alias("grade"))
 
 
 def fixed_list_ndcg(fixed: DataFrame, relevance: DataFrame, user_cols, group_col: str) -> DataFrame:

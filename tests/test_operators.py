@@ -80,6 +80,17 @@ def test_graded_top_averages_tied_positions(spark):
     df = spark.createDataFrame(rows, "site_id int, account string, game_id int, amount double")
     got = {r["game_id"]: r["grade"] for r in metrics.graded_top(df, USER, "amount", 12).collect()}
     assert got == {1: 1.0, 2: 2.5, 3: 2.5, 4: 4.0}
+    got = {r["game_id"]: r["grade"] for r in metrics.graded_top(df, USER, "amount", 12, "descending").collect()}
+    assert got == {1: 12.0, 2: 10.5, 3: 10.5, 4: 9.0}
+
+
+def test_ndcg_against_listed_or_all_games(spark):
+    listed = spark.createDataFrame([(1, "u", 1, 10), (1, "u", 2, 11), (1, "v", 1, 10)], "site_id int, account string, rank int, game_id int")
+    rel = spark.createDataFrame([(1, "u", 11, 1.0), (1, "u", 12, 2.0), (1, "u", 13, 1.0)], "site_id int, account string, game_id int, rel double")
+    second = 1 / np.log2(3)  # the discount of place 2; gains are 1 and 3
+    for ideal, best in (("listed", 1.0), ("all", 3 + second)):
+        got = {r["account"]: (r["idcg"], r["ndcg"]) for r in metrics.ndcg(listed, rel, USER, ideal=ideal).collect()}
+        assert got == {"u": (pytest.approx(best), pytest.approx(second / best)), "v": (0.0, 0.0)}
 
 
 def test_dense_index_has_no_gaps_and_follows_key_order(spark):
