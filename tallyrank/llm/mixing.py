@@ -86,10 +86,11 @@ def planned(docs: DataFrame, parts: int = 8, seed: int = 17, blocks: int = 1 <<
 
 def mixed(docs: DataFrame, parts: int = 8, seed: int = 17) -> DataFrame:
     """The mix: the input's columns, a row for each copy taken, with its output ``part``; each part in shuffled order."""
-    docs = docs.drop("part")
-    plan = planned(docs, parts, seed).select(*docs.columns, F.posexplode("parts").alias("_copy", "part"))
-    plan = plan.withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy"))
-    return plan.repartitionByRange("part", "_order").sortWithinPartitions("part", "_order").drop("_copy", "_order")
+    # whole rows in one column, so that the input's names can't meet those of the plan
+    rows = docs.drop("part").select("doc_id", "text", "source", F.struct("*").alias("row"))
+    plan = planned(rows, parts, seed).select("row", "doc_id", F.posexplode("parts").alias("copy", "part"))
+    plan = plan.select("row", "part", F.xxhash64(F.lit(seed + 1), "doc_id", "copy").alias("order"))
+    return plan.repartitionByRange("part", "order").sortWithinPartitions("part", "order").select("row.*", "part")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

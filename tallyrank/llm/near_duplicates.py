@@ -301,8 +301,9 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     kept = text_groups(docs, n, percent, 1500, 8 << 20).where("component_id = doc_id")
     kept = kept.groupBy("doc_id", F.coalesce("group", "text_hash")).agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash")
-    known = docs.withColumn("text_hash", F.xxhash64("text")).join(kept, ["doc_id", "text_hash"], "left_semi")
-    return known.dropDuplicates(["doc_id", "text_hash"]).select(docs.columns).union(docs.where("doc_id is null"))
+    # whole rows in one column, so that the input's names can't meet those used here
+    known = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")).join(kept, ["doc_id", "text_hash"], "left_semi")
+    return known.dropDuplicates(["doc_id", "text_hash"]).select("row.*").union(docs.where("doc_id is null"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
