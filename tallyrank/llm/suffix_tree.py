@@ -11,7 +11,8 @@ longest state that precedes it.
 Texts lie in chunks that stay where they are. Level by level, a chunk asks for
 the counts of its distinct word runs. The questions go to buckets chosen by the
 context, which add up the counts of all chunks, test the contexts and answer.
-So what travels are distinct runs, never the places where they occur.
+The next words of a very frequent context are spread over buckets; each tests its
+part, and the sum over all parts decides. So what travels are distinct runs, never the places where they occur.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from .buckets import bucket_count
 from .documents import read_table
 
 END = np.uint64(0x5EED)
-ANSWERS = "chunk long, level int, bucket int, payload binary, tokens long, kinds long"
+ANSWERS = "chunk long, level int, bucket int, payload binary, tokens long, kinds long, context long, gain double"
 SCORES = "row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"
 _TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "double": pa.float64(), "boolean": pa.bool_()}
 #: Steps in which a task rounds the logarithms of probabilities for the test, to send them in one byte.
@@ -45,8 +46,8 @@ class Model(NamedTuple):
 
     ``depth`` is the longest context in words, ``least`` how often a context
     must occur, ``weight`` how many occurrences the shorter context's
-    distribution counts for. A context seen ``often`` is a state without a
-    test, and its next words are spread over buckets. ``floor`` is added to
+    distribution counts for. The next words of a context seen ``often`` are
+    spread over buckets, which changes no result. ``floor`` is added to
     every word's count at the root, and to that of unknown words.
     """
 
@@ -181,8 +182,11 @@ def questions(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, t
         yield int(bucket[a]), tuple(c[a:a + n] for c in columns)
 
 
-def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, model: Model, n_buckets: int, total: tuple[int, int]):
-    """Goes through a chunk with the answers so far: its questions of a level, or beyond the last level its scores."""
+def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, model: Model, n_buckets: int, total: tuple[int, int], frequent: np.ndarray):
+    """Goes through a chunk with the answers so far: its questions of a level, or beyond the last level its scores.
+
+    ``frequent`` has the hashes of the spread contexts that are states.
+    """
     row, doc_id, known, train, lengths, lead, word, hashes = unpack(payload)
     word, lengths = word.astype(np.int32), lengths.astype(np.int64)
     doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
@@ -221,16 +225,18 @@ def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, mode
             steps = np.zeros(len(pairs), np.int64)
             steps[run] = np.minimum(255, np.rint(-STEPS * np.log10(chance[live])))
             out = []
-            for b, (group, often, numbers, *columns) in questions(bucket[order], group[order], often[order], ids[last][order], counts[order], steps[order]):
+            for b, (group, often, context, numbers, *columns) in questions(bucket[order], group[order], often[order], runs.hashes[context[order]], ids[last][order], counts[order], steps[order]):
                 first, length = arrays.runs(np.append(True, np.diff(group) != 0))
                 jumps = np.diff(numbers, prepend=0)
                 jumps[first] = numbers[first]
-                out.append((b, pack(group[first] & np.uint64(2**48 - 1), length, often[first], jumps, *columns)))
+                out.append((b, pack(group[first] & np.uint64(2**48 - 1), length, often[first], context[first][often[first] >= model.often], jumps, *columns)))
             return out
         answer = np.empty(len(pairs), np.int64)
         if len(pairs):
             answer[order] = answers[size][0]
         counts, state = answer >> 1, (answer & 1).astype(bool)
+        spread = np.flatnonzero(often >= model.often)
+        state[spread] = np.isin(runs.hashes[context[spread]], frequent)
         better = (counts[run] + model.weight * chance[live]) / (often[run] + model.weight)
         chance[live] = np.where(state[run], better, chance[live])
         at = np.full(len(word), -1, np.int32)
@@ -253,19 +259,24 @@ def word_answers(asked: pa.Table) -> pa.Table:
     ends = np.cumsum([len(c[0]) for c in columns])
     rows = []
     for i, (chunk, own) in enumerate(zip(asked["chunk"].to_pylist(), np.split(at, ends[:-1]), strict=True)):
-        rows.append((chunk, 0, bucket, pack(numbers[own], counts[own]), 0 if i else int(counts.sum()), 0 if i else int((counts > 0).sum())))
+        rows.append((chunk, 0, bucket, pack(numbers[own], counts[own]), 0 if i else int(counts.sum()), 0 if i else int((counts > 0).sum()), None, None))
     return table(ANSWERS, rows)
 
 
 def run_answers(level: int, asked: pa.Table, model: Model) -> pa.Table:
-    """A bucket's contexts with their next words: twice each count, and one more if the context is a state."""
+    """A bucket's contexts with their next words: twice each count, and one more if the context is a state.
+
+    Of a spread context the bucket has a part only, and gives the part's gain in a row without a chunk.
+    """
     columns = [unpack(p) for p in asked["payload"].to_pylist()]
-    group, length, often, word, counts, steps = (np.concatenate(c) for c in zip(*columns, strict=True))
+    group, length, often, context, word, counts, steps = (np.concatenate(c) for c in zip(*columns, strict=True))
+    spread = np.zeros(len(group), np.uint64)
+    spread[often >= model.often] = context
     length = length.astype(np.int64)
     sums, start = np.cumsum(word), np.cumsum(length) - length
     word = sums - np.repeat(sums[start] - word[start], length)
     _, first, group = np.unique(group, return_index=True, return_inverse=True)
-    often = often[first].astype(float)
+    often, spread = often[first].astype(float), spread[first]
     of = np.repeat(group, length)
     pairs, first, at = np.unique(of.astype(np.uint64) << np.uint64(42) | word, return_index=True, return_inverse=True)
     counts = np.bincount(at, counts, len(pairs))
@@ -273,10 +284,12 @@ def run_answers(level: int, asked: pa.Table, model: Model) -> pa.Table:
     seen = counts > 0
     without = (counts[seen] - 1 + model.weight * shorter[seen]) / (often[of[seen]] - 1 + model.weight)
     gain = np.bincount(of[seen], counts[seen] * np.log(without / shorter[seen]), len(often))
-    answers = 2 * counts.astype(np.int64) + ((gain > 0) | (often >= model.often))[of]
-    ends = np.cumsum([len(c[3]) for c in columns])
-    return table(ANSWERS, [(chunk, level, bucket, pack(answers[own]), 0, 0)
-                           for chunk, bucket, own in zip(asked["chunk"].to_pylist(), asked["bucket"].to_pylist(), np.split(at, ends[:-1]), strict=True)])
+    answers = 2 * counts.astype(np.int64) + (gain > 0)[of]
+    ends = np.cumsum([len(c[4]) for c in columns])
+    rows = [(chunk, level, bucket, pack(answers[own]), 0, 0, None, None)
+            for chunk, bucket, own in zip(asked["chunk"].to_pylist(), asked["bucket"].to_pylist(), np.split(at, ends[:-1]), strict=True)]
+    part = often >= model.often
+    return table(ANSWERS, rows + [(None, level, None, None, 0, 0, *g) for g in zip(spread[part].view(np.int64).tolist(), gain[part].tolist(), strict=True)])
 
 
 # ---- the model over all texts --------------------------------------------------------
@@ -304,14 +317,14 @@ def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.expr(is_training), F.lit(False)).alias("train"))
     n = bucket_count(docs, bytes_per_bucket=chunk_bytes)
     asked = "bucket int, n_buckets int, chunk long, payload binary"
-    total = (0, 0)
+    total, frequent = (0, 0), np.empty(0, np.uint64)
 
-    def visited(schema: str, level: int, total: tuple[int, int]) -> DataFrame:
+    def visited(schema: str, level: int, total: tuple[int, int], frequent: np.ndarray) -> DataFrame:
         def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             arrays.return_memory()
             if not len(chunk):
                 return table(schema, [])
-            found = visit(chunk["payload"][0].as_py(), _answers_of(answers), level, model, n, total)
+            found = visit(chunk["payload"][0].as_py(), _answers_of(answers), level, model, n, total, frequent)
             return table(schema, found if schema == SCORES else [(b, n, chunk["chunk"][0].as_py(), payload) for b, payload in found])
 
         return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
@@ -325,11 +338,17 @@ def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk
         rows.mapInArrow(chunker(model.depth, chunk_bytes), "chunk long, payload binary").write.bucketBy(n, "chunk").saveAsTable(f"{database}.chunks")
         chunks, answers = spark.table(f"{database}.chunks"), spark.createDataFrame([], ANSWERS)
         for level in range(model.depth + 1):
-            found = materialize(answered(visited(asked, level, total), level))
-            answers = answers.union(found) if level else found
+            found = materialize(answered(visited(asked, level, total, frequent), level))
+            heard = found.where("chunk is not null")
+            answers = answers.union(heard) if level else heard
             if not level:
                 total = tuple(found.select(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first())
-        scores = visited(SCORES, model.depth + 1, total).groupBy("row", "doc_id", "train").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+            else:
+                # few: at most one context for every `often` words of the training texts; decimals add up alike in any order
+                gains = found.where("chunk is null").groupBy("context").agg(F.sum(F.col("gain").cast("decimal(38,9)")).alias("gain"))
+                states = [c for c, in gains.where("gain > 0").select("context").collect()]
+                frequent = np.append(frequent, np.array(states, np.int64).view(np.uint64))
+        scores = visited(SCORES, model.depth + 1, total, frequent).groupBy("row", "doc_id", "train").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
         return materialize(scores.drop("row").withColumn("train_tokens", F.lit(total[0]).cast("long")))
     finally:
         spark.sql(f"DROP DATABASE {database} CASCADE")

@@ -39,7 +39,7 @@ def slow_scores(docs, model):
                 for w, c in following.items():
                     p = 10 ** (-round(-STEPS * math.log10(chance(context, w, n - 1))) / STEPS)
                     gain += c * math.log((c - 1 + model.weight * p) / (seen - 1 + model.weight) / p)
-                if gain > 0 or seen >= model.often:
+                if gain > 0:
                     states.add(context)
     return {i: (len(own), sum(w in words for w in own), total, sum(math.log10(chance((), w, 0)) for w in own),
                 sum(math.log10(chance(tuple(own[max(0, j - model.depth):j]), w, min(j, model.depth))) for j, w in enumerate(own)))
