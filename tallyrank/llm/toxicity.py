@@ -50,6 +50,11 @@ def ngrams(words: list[str], n_hashes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(word), np.concatenate(gram).astype(np.int64)
 
 
+def ngram_words(lengths: np.ndarray) -> np.ndarray:
+    """The word indexes that ``ngrams`` gives for words of these lengths."""
+    return np.concatenate([np.repeat(np.arange(len(lengths)), np.maximum(0, lengths + 3 - size)) for size in SIZES])
+
+
 def split(run: str) -> list[str]:
     """The run of letters itself, or its windows if it is too long for a word."""
     return [run] if len(run) <= LONGEST else [run[i:i + WINDOW] for i in range(0, len(run) - WINDOW // 2, WINDOW // 2)]
@@ -78,13 +83,16 @@ def fit(texts: list[str], labels: np.ndarray, n_hashes: int = 1 << 16, size: int
         own = order[i:i + batch]
         words, text, word = distinct_words([texts[j] for j in own])
         if words:
-            of, gram = ngrams(words, n_hashes)
-            batches.append((labels[own], text, word, of.astype(np.int32), gram.astype(np.int32), 1 / np.bincount(of, minlength=len(words))))
+            # all batches are held at once: each n-gram's hash in few bytes, its word told by the words' lengths
+            gram = ngrams(words, n_hashes)[1].astype(np.min_scalar_type(n_hashes - 1))
+            batches.append((labels[own], text.astype(np.int32), word.astype(np.int32), np.array([len(w) for w in words]), gram))
     vectors = rng.normal(0, 0.3, (n_hashes, size))
     softmax = np.append(rng.normal(0, 0.3, size), -6.0)
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax)]
     for step in range(1, steps + 1 if batches else 1):
-        label, text, word, of, gram, share = batches[step % len(batches)]
+        label, text, word, lengths, gram = batches[step % len(batches)]
+        of = ngram_words(lengths)
+        share = 1 / np.bincount(of, minlength=len(lengths))
         bags = np.stack([np.bincount(of, vectors[gram, k]) for k in range(size)], 1) * share[:, None]
         odds = np.exp(np.clip(bags @ softmax[:-1] + softmax[-1], -30, 30))
         total = np.bincount(text, odds[word], len(label)) + 1e-12
@@ -112,7 +120,12 @@ def learned(docs: DataFrame, labels: DataFrame, most: int = 3000) -> Subwords:
     labels = np.array(sample["toxic"].to_pylist(), float)
     if len(set(labels.tolist())) < 2:
         return Subwords(np.zeros(1, np.float32), -30.0 if not labels.any() else 0.0)
-    return fit(sample["text"].to_pylist(), labels)
+    texts = sample["text"].to_pylist()
+    del sample
+    model = fit(texts, labels)
+    del texts
+    arrays.trim_memory()
+    return model
 
 
 def scores(texts: pa.Array, model: Subwords) -> np.ndarray:
