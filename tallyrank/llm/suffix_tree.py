@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.session import materialize
+from tallyrank.session import materialize, release_shuffles
 from tallyrank.sources.sinks import scratch_database
 
 from . import arrays
@@ -327,6 +327,7 @@ def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk
             found = visit(chunk["payload"][0].as_py(), _answers_of(answers), level, model, n, total, frequent)
             return table(schema, found if schema == SCORES else [(b, n, chunk["chunk"][0].as_py(), payload) for b, payload in found])
 
+        answers = spark.table(f"{database}.answers").where("chunk is not null").select("chunk", "level", "bucket", "payload")
         return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
 
     def answered(questions: DataFrame, level: int) -> DataFrame:
@@ -334,13 +335,14 @@ def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk
 
     database = scratch_database(spark, "texts")
     try:
-        # tables in buckets by chunk: no later step moves the texts again
+        # tables in buckets by chunk: no later step moves the texts or the answers again
         rows.mapInArrow(chunker(model.depth, chunk_bytes), "chunk long, payload binary").write.bucketBy(n, "chunk").saveAsTable(f"{database}.chunks")
-        chunks, answers = spark.table(f"{database}.chunks"), spark.createDataFrame([], ANSWERS)
+        spark.createDataFrame([], ANSWERS).write.bucketBy(n, "chunk").saveAsTable(f"{database}.answers")
+        chunks = spark.table(f"{database}.chunks")
         for level in range(model.depth + 1):
-            found = materialize(answered(visited(asked, level, total, frequent), level))
-            heard = found.where("chunk is not null")
-            answers = answers.union(heard) if level else heard
+            answered(visited(asked, level, total, frequent), level).repartition(n, "chunk").write.mode("append").bucketBy(n, "chunk").saveAsTable(f"{database}.answers")
+            release_shuffles(spark)
+            found = spark.table(f"{database}.answers").where(F.col("level") == level)
             if not level:
                 total = tuple(found.select(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first())
             else:
