@@ -33,6 +33,28 @@ def test_tuning_prefers_the_rank_of_planted_factors(spark):
     assert three["train_rmse"] < three["test_rmse"] < one["test_rmse"] / 2
 
 
+def test_tuning_fits_all_folds_of_a_setting_at_once_yet_apart(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+    from tallyrank.operators import factors
+    from tallyrank.operators.tuning import cross_validate
+    rng = np.random.default_rng(9)
+    taste, kind = rng.normal(size=(60, 2)), rng.normal(size=(30, 2))
+    ratings = [(1, f"u{u}", 10**9 + g, float(taste[u] @ kind[g] + u / 60)) for u in range(60) for g in range(30)]
+    ratings = spark.createDataFrame(ratings, "site_id int, account string, game_id int, score double")
+    fits, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda self, *a: fits.append(1) or fit(self, *a))
+    users = ["site_id", "account"]
+    got = cross_validate(ratings, users, {"rank": (2,), "reg": (0.05,), "max_iter": (15,)}, folds=3, seed=5).first()
+    assert len(fits) == 1
+    parts = ratings.withColumn("fold", F.pmod(F.xxhash64(F.lit(5), *users, "game_id"), F.lit(3))).persist()
+    want = []
+    for f in range(3):
+        model = factors.fit_biased_factors(parts.where(F.col("fold") != f), users, rank=2, reg=0.05, max_iter=15)
+        error = F.pow(F.col("prediction") - F.col("score"), 2)
+        want.append(factors.predict(model, parts).agg(*[F.sqrt(F.avg(F.when(c, error))) for c in (F.col("fold") != f, F.col("fold") == f)]).first())
+    assert np.allclose([got["train_rmse"], got["test_rmse"]], np.mean(want, axis=0), rtol=0.05)
+
+
 def test_compare_models_scores_seven_models_on_four_metrics(spark):
     rows = models.compare_models_frame(Tables(spark, data_dir("sf0.001"))).collect()
     assert {r["model"] for r in rows} == {"item_cosine", "svd_cosine", "latent_cosine", "factors", "hybrid", "vote", "hot"}
