@@ -175,17 +175,20 @@ class Runs(NamedTuple):
     at: np.ndarray
 
 
-def questions(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
-    """Each bucket's part of the columns."""
+def questions(share: tuple[int, int], bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Each bucket's part of the columns; with a ``share`` (i, n), only of every n-th bucket from i on."""
     first, length = arrays.runs(np.append(True, np.diff(bucket) != 0) if len(bucket) else np.empty(0, bool))
     for a, n in zip(first.tolist(), length.tolist(), strict=True):
-        yield int(bucket[a]), tuple(c[a:a + n] for c in columns)
+        if bucket[a] % share[1] == share[0]:
+            yield int(bucket[a]), tuple(c[a:a + n] for c in columns)
 
 
-def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, model: Model, n_buckets: int, total: tuple[int, int], frequent: np.ndarray):
+def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, model: Model, n_buckets: int, total: tuple[int, int], frequent: np.ndarray,
+          share: tuple[int, int] = (0, 1)):
     """Goes through a chunk with the answers so far: its questions of a level, or beyond the last level its scores.
 
-    ``frequent`` has the hashes of the spread contexts that are states.
+    ``frequent`` has the hashes of the spread contexts that are states. Only a
+    ``share`` of the buckets is asked.
     """
     row, doc_id, known, train, lengths, lead, word, hashes = unpack(payload)
     word, lengths = word.astype(np.int32), lengths.astype(np.int64)
@@ -198,7 +201,7 @@ def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, mode
     order = np.argsort(bucket, kind="stable")
     if level == 0:
         counts = np.bincount(word, learned, len(hashes)).astype(np.int64)
-        return [(b, pack(*columns)) for b, columns in questions(bucket[order], hashes[order], counts[order])]
+        return [(b, pack(*columns)) for b, columns in questions(share, bucket[order], hashes[order], counts[order])]
     ids, counts = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
     ids[order], counts[order] = answers[0]
     # words from here on in the order of their numbers, so that sorted runs have small steps between them
@@ -225,7 +228,7 @@ def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, mode
             steps = np.zeros(len(pairs), np.int64)
             steps[run] = np.minimum(255, np.rint(-STEPS * np.log10(chance[live])))
             out = []
-            for b, (group, often, context, numbers, *columns) in questions(bucket[order], group[order], often[order], runs.hashes[context[order]], ids[last][order], counts[order], steps[order]):
+            for b, (group, often, context, numbers, *columns) in questions(share, bucket[order], group[order], often[order], runs.hashes[context[order]], ids[last][order], counts[order], steps[order]):
                 first, length = arrays.runs(np.append(True, np.diff(group) != 0))
                 jumps = np.diff(numbers, prepend=0)
                 jumps[first] = numbers[first]
@@ -302,7 +305,7 @@ def _answers_of(rows: pa.Table) -> dict[int, list[np.ndarray]]:
     return {level: [np.concatenate(c).astype(np.int64) for c in zip(*columns, strict=True)] for level, columns in found.items()}
 
 
-def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk_bytes: int = 6 << 20) -> DataFrame:
+def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk_bytes: int = 6 << 20, shares: int = 2) -> DataFrame:
     """The logarithm, to base 10, of each whole text's probability under a tree learned from the training texts.
 
     ``is_training`` is a condition on ``doc_id``. Words are runs of other than
@@ -312,6 +315,10 @@ def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk
     ``train_tokens``, ``base_score`` (by the words' own frequencies) and
     ``score``. Repeated rows count as often as they occur. The texts' chunks
     are kept in a table of the shared folder until the scores are written.
+
+    The buckets are asked in ``shares``, one after the other, so that only one
+    share's questions lie on disk at a time. More shares take less disk and more
+    time, since the chunks are gone through once for each.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.expr(is_training), F.lit(False)).alias("train"))
@@ -319,15 +326,15 @@ def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk
     asked = "bucket int, n_buckets int, chunk long, payload binary"
     total, frequent = (0, 0), np.empty(0, np.uint64)
 
-    def visited(schema: str, level: int, total: tuple[int, int], frequent: np.ndarray) -> DataFrame:
+    def visited(schema: str, level: int, total: tuple[int, int], frequent: np.ndarray, share: tuple[int, int] = (0, 1)) -> DataFrame:
         def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             arrays.return_memory()
             if not len(chunk):
                 return table(schema, [])
-            found = visit(chunk["payload"][0].as_py(), _answers_of(answers), level, model, n, total, frequent)
+            found = visit(chunk["payload"][0].as_py(), _answers_of(answers), level, model, n, total, frequent, share)
             return table(schema, found if schema == SCORES else [(b, n, chunk["chunk"][0].as_py(), payload) for b, payload in found])
 
-        answers = spark.table(f"{database}.answers").where("chunk is not null").select("chunk", "level", "bucket", "payload")
+        answers = spark.table(f"{database}.answers").where(F.col("chunk").isNotNull() & (F.col("level") < level)).select("chunk", "level", "bucket", "payload")
         return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
 
     def answered(questions: DataFrame, level: int) -> DataFrame:
@@ -340,8 +347,10 @@ def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk
         spark.createDataFrame([], ANSWERS).write.bucketBy(n, "chunk").saveAsTable(f"{database}.answers")
         chunks = spark.table(f"{database}.chunks")
         for level in range(model.depth + 1):
-            answered(visited(asked, level, total, frequent), level).repartition(n, "chunk").write.mode("append").bucketBy(n, "chunk").saveAsTable(f"{database}.answers")
-            release_shuffles(spark)
+            parts = shares if level else 1  # words alone are few
+            for part in range(parts):
+                answered(visited(asked, level, total, frequent, (part, parts)), level).repartition(n, "chunk").write.mode("append").bucketBy(n, "chunk").saveAsTable(f"{database}.answers")
+                release_shuffles(spark)
             found = spark.table(f"{database}.answers").where(F.col("level") == level)
             if not level:
                 total = tuple(found.select(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first())

@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from tallyrank.llm import suffix_tree
 from tallyrank.llm.suffix_tree import STEPS, Model, text_scores
 
 SCHEMA = "doc_id long, text string, row string, train string"
@@ -74,6 +76,20 @@ def test_scores_equal_those_of_a_tree_grown_word_by_word(spark, docs, model, chu
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_only_a_share_of_the_questions_lies_on_disk_at_a_time(spark, docs, monkeypatch):
+    df = spark.createDataFrame([(*d, "x", "y") for d in docs], SCHEMA)
+    model, rounds = Model(least=2, weight=5.0, often=40), []
+    monkeypatch.setattr(suffix_tree, "release_shuffles", lambda _: rounds.append(1))
+    scores = []
+    for shares in (1, 3):
+        found = text_scores(df, "doc_id % 5 != 0", model, 300, shares=shares).collect()
+        scores.append([r.score for r in sorted(found, key=lambda r: r.doc_id)])
+    assert scores[0] == pytest.approx(scores[1])
+    assert len(rounds) == (1 + model.depth) + (1 + 3 * model.depth)
+    asked = [{b for b, _ in suffix_tree.questions((i, 3), np.repeat(np.arange(10), 2))} for i in range(3)]
+    assert asked == [{0, 3, 6, 9}, {1, 4, 7}, {2, 5, 8}]
+
+
 def test_rows_without_an_id_or_training_texts(spark):
     df = spark.createDataFrame([(None, "a b", None, None), (5, "a", None, None), (5, "a", None, None)], SCHEMA)
     found = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.score) for r in text_scores(df, "doc_id % 5 != 0").collect())
