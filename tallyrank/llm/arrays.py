@@ -32,6 +32,25 @@ def trim_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+@contextlib.contextmanager
+def reused_memory() -> Iterator[None]:
+    """Large arrays take the memory of those freed before, and all that is free at the end goes back to the system.
+
+    Memory that comes fresh from the system is cleared first, which for short-lived
+    arrays can take as long as the work on them. Only the GNU allocator needs telling.
+    """
+    with contextlib.suppress(AttributeError, OSError):
+        ctypes.CDLL(None).mallopt(-3, 1 << 25)  # M_MMAP_THRESHOLD
+        ctypes.CDLL(None).mallopt(-1, 1 << 30)  # M_TRIM_THRESHOLD
+    try:
+        yield
+    finally:
+        with contextlib.suppress(AttributeError, OSError):
+            ctypes.CDLL(None).mallopt(-1, 1 << 17)  # as it is at first
+        return_memory()
+        trim_memory()
+
+
 def pieces(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of the batch with about ``limit`` bytes of text, at least one row each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -119,6 +138,25 @@ def sliding(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
+def grouped(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, all items by their keys, and each key's first index and number among them.
+
+    Neither keys nor items are negative. Where both fit into one number, those numbers
+    are sorted, which is several times as fast as sorting the items by their keys.
+    """
+    if len(keys) and int(keys.max()).bit_length() + (bits := int(items.max()).bit_length()) < 64:
+        both = keys.astype(np.int64) << bits
+        both |= items
+        both.sort()
+        items = both & ((1 << bits) - 1)
+        both >>= bits
+    else:
+        order = np.argsort(keys, kind="stable")
+        both, items = keys[order], items[order]
+    first, length = runs(np.append(True, both[1:] != both[:-1])[:len(both)])
+    return both[first], items, first, length
+
+
 def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First index and length of each run, where ``breaks`` marks the items that begin one."""
     first = np.flatnonzero(breaks)

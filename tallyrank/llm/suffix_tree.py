@@ -70,7 +70,8 @@ def pack(*columns: np.ndarray) -> bytes:
     for c in columns:
         c = np.ascontiguousarray(c)
         size = 1 if not len(c) else 8 if c.dtype == np.uint64 else max(1, (int(c.max()).bit_length() + 7) // 8)
-        planes = c.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :size].T
+        width = 1 << (size - 1).bit_length()
+        planes = c.astype(f"u{width}").view(np.uint8).reshape(-1, width)[:, :size].T
         parts += [len(c).to_bytes(8, "little"), bytes([size]), planes.tobytes()]
     raw = b"".join(parts)
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
@@ -82,9 +83,10 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     columns, at = [], 0
     while at < len(raw):
         n, size = int.from_bytes(raw[at:at + 8], "little"), raw[at + 8]
-        planes = np.zeros((n, 8), np.uint8)
+        width = 1 << (size - 1).bit_length()
+        planes = np.zeros((n, width), np.uint8)
         planes[:, :size] = np.frombuffer(raw, np.uint8, n * size, at + 9).reshape(size, n).T
-        columns.append(planes.view(np.uint64).ravel())
+        columns.append(planes.view(f"u{width}").ravel().astype(np.uint64))
         at += 9 + n * size
     return columns
 
@@ -167,14 +169,6 @@ def chunker(depth: int, size: int):
 
 # ---- a chunk's questions and scores ------------------------------------------------
 
-class Runs(NamedTuple):
-    """A chunk's distinct runs of one length: their hashes and counts in all training texts, and each place's run, or -1."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    at: np.ndarray
-
-
 def questions(share: tuple[int, int], bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
     """Each bucket's part of the columns; with a ``share`` (i, n), only of every n-th bucket from i on."""
     first, length = arrays.runs(np.append(True, np.diff(bucket) != 0) if len(bucket) else np.empty(0, bool))
@@ -192,12 +186,12 @@ def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, mode
     """
     row, doc_id, known, train, lengths, lead, word, hashes = unpack(payload)
     word, lengths = word.astype(np.int32), lengths.astype(np.int64)
-    doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     place = np.arange(len(word), dtype=np.int32) - np.repeat((np.cumsum(lengths) - lengths).astype(np.int32), lengths)
-    own = place >= lead.astype(np.int32)[doc]
-    learned = own & (train == 1)[doc]
+    own = place >= np.repeat(lead.astype(np.int32), lengths)
+    learned = own & np.repeat(train == 1, lengths)
 
-    bucket = (arrays.mixed(hashes, 5) % np.uint64(n_buckets)).astype(np.int64)
+    small = np.uint16 if n_buckets < 1 << 16 else np.int64  # short numbers are sorted faster
+    bucket = (arrays.mixed(hashes, 5) % np.uint64(n_buckets)).astype(small)
     order = np.argsort(bucket, kind="stable")
     if level == 0:
         counts = np.bincount(word, learned, len(hashes)).astype(np.int64)
@@ -210,43 +204,46 @@ def visit(payload: bytes, answers: dict[int, list[np.ndarray]], level: int, mode
     rank[order] = np.arange(len(order))
     word, hashes, ids, counts = rank[word], hashes[order], ids[order], counts[order]
     known_words, all_tokens, kinds = counts > 0, *total
-    base = ((counts + model.floor) / (all_tokens + model.floor * (kinds + 1)))[word]
-    chance, runs = base.copy(), Runs(hashes, counts, word)
+    base = (counts + model.floor) / (all_tokens + model.floor * (kinds + 1))
+    chance, bits = base[word], len(hashes).bit_length()
+    # the distinct runs of one length: their hashes, their counts in all training texts, and each place's run, or -1 if that is rare
+    runs, at = hashes, np.where(counts >= model.least, np.arange(len(counts), dtype=np.int32), np.int32(-1))[word]
     for size in range(1, model.depth + 1):
         # the run before each place is its context; where that is known and frequent, ask for context and word together
-        context = np.append(np.int32(-1), runs.at[:-1])
-        live = np.flatnonzero((place >= size) & (context >= 0))
-        live = live[runs.counts[context[live]] >= model.least]
-        pairs, run = np.unique(context[live].astype(np.int64) * len(hashes) + word[live], return_inverse=True)
-        context, last = np.divmod(pairs, len(hashes))
-        often = runs.counts[context]
-        group = arrays.mixed(runs.hashes[context] + hashes[last] % (often // model.often + 1).astype(np.uint64), size)
-        bucket = (group % np.uint64(n_buckets)).astype(np.int64)
-        order = np.argsort(bucket.astype(np.uint16) if n_buckets < 1 << 16 else bucket, kind="stable")
+        live = np.flatnonzero((place[1:] >= size) & (at[:-1] >= 0)) + 1
+        pairs, live, first, length = arrays.grouped(at[live - 1].astype(np.int64) << bits | word[live], live)
+        context, last, shorter = pairs >> bits, pairs & ((1 << bits) - 1), chance[live[first]]
+        often, group = counts[context], runs[context]
+        spread = np.flatnonzero(often >= model.often)
+        group[spread] += hashes[last[spread]] % (often[spread] // model.often + 1).astype(np.uint64)
+        group = arrays.mixed(group, size)
+        bucket = (group % np.uint64(n_buckets)).astype(small)
+        order = np.argsort(bucket, kind="stable")
         if size == level:
-            counts = np.bincount(run, learned[live], len(pairs)).astype(np.int64)
-            steps = np.zeros(len(pairs), np.int64)
-            steps[run] = np.minimum(255, np.rint(-STEPS * np.log10(chance[live])))
+            order = order[bucket[order] % share[1] == share[0]]
+            counts = np.diff(np.append(0, np.cumsum(learned[live]))[np.append(first, len(live))])
+            steps = np.minimum(255, np.rint(-STEPS * np.log10(shorter[order]))).astype(np.int64)
             out = []
-            for b, (group, often, context, numbers, *columns) in questions(share, bucket[order], group[order], often[order], runs.hashes[context[order]], ids[last][order], counts[order], steps[order]):
+            for b, (group, often, context, numbers, *columns) in questions(share, bucket[order], group[order], often[order], runs[context[order]], ids[last[order]], counts[order], steps):
                 first, length = arrays.runs(np.append(True, np.diff(group) != 0))
                 jumps = np.diff(numbers, prepend=0)
                 jumps[first] = numbers[first]
                 out.append((b, pack(group[first] & np.uint64(2**48 - 1), length, often[first], context[first][often[first] >= model.often], jumps, *columns)))
             return out
-        answer = np.empty(len(pairs), np.int64)
-        if len(pairs):
+        answer = np.empty(len(first), np.int64)
+        if len(first):
             answer[order] = answers[size][0]
         counts, state = answer >> 1, (answer & 1).astype(bool)
-        spread = np.flatnonzero(often >= model.often)
-        state[spread] = np.isin(runs.hashes[context[spread]], frequent)
-        better = (counts[run] + model.weight * chance[live]) / (often[run] + model.weight)
-        chance[live] = np.where(state[run], better, chance[live])
-        at = np.full(len(word), -1, np.int32)
-        at[live] = run
-        runs = Runs(arrays.mixed(runs.hashes[context] * np.uint64(3) + hashes[last], 9), counts, at)
-    doc, n = doc[own], len(lengths)
-    sums = [np.bincount(doc, w, n) for w in (None, known_words[word[own]], np.log10(base[own]), np.log10(chance[own]))]
+        state[spread] = np.isin(runs[context[spread]], frequent)
+        better = (counts + model.weight * shorter) / (often + model.weight)
+        chance[live] = np.repeat(np.where(state, better, shorter), length)
+        if size < model.depth:
+            at = np.full(len(word), -1, np.int32)
+            at[live] = np.repeat(np.where(counts >= model.least, np.arange(len(counts), dtype=np.int32), np.int32(-1)), length)
+            runs = arrays.mixed(runs[context] * np.uint64(3) + hashes[last], 9)
+    n = len(lengths)
+    doc, word = np.repeat(np.arange(n), lengths)[own], word[own]
+    sums = [np.bincount(doc, w, n) for w in (None, known_words[word], np.log10(base)[word], np.log10(chance[own]))]
     ids = [int(i) if k else None for i, k in zip(doc_id.astype(np.int64), known, strict=True)]
     return list(zip(row.astype(np.int64).tolist(), ids, (train == 1).tolist(), *(s.astype(t).tolist() for s, t in zip(sums, (int, int, float, float), strict=True)), strict=True))
 
@@ -281,16 +278,18 @@ def run_answers(level: int, asked: pa.Table, model: Model) -> pa.Table:
     _, first, group = np.unique(group, return_index=True, return_inverse=True)
     often, spread = often[first].astype(float), spread[first]
     of = np.repeat(group, length)
-    pairs, first, at = np.unique(of.astype(np.uint64) << np.uint64(42) | word, return_index=True, return_inverse=True)
-    counts = np.bincount(at, counts, len(pairs))
-    shorter, of = 10 ** (-steps[first].astype(float) / STEPS), of[first]
+    bits = np.uint64(int(word.max()).bit_length())
+    pairs, order, first, pair = arrays.grouped(of.astype(np.uint64) << bits | word, np.arange(len(of)))
+    counts = np.diff(np.append(np.uint64(0), np.cumsum(counts[order]))[np.append(first, len(order))])
+    shorter, of = 10 ** (-steps[order[first]].astype(float) / STEPS), (pairs.astype(np.uint64) >> bits).astype(np.int64)
     seen = counts > 0
-    without = (counts[seen] - 1 + model.weight * shorter[seen]) / (often[of[seen]] - 1 + model.weight)
+    without = (counts[seen] - 1.0 + model.weight * shorter[seen]) / (often[of[seen]] - 1 + model.weight)
     gain = np.bincount(of[seen], counts[seen] * np.log(without / shorter[seen]), len(often))
-    answers = 2 * counts.astype(np.int64) + (gain > 0)[of]
+    answers = np.empty(len(order), np.int64)
+    answers[order] = np.repeat(2 * counts.astype(np.int64) + (gain > 0)[of], pair)
     ends = np.cumsum([len(c[4]) for c in columns])
-    rows = [(chunk, level, bucket, pack(answers[own]), 0, 0, None, None)
-            for chunk, bucket, own in zip(asked["chunk"].to_pylist(), asked["bucket"].to_pylist(), np.split(at, ends[:-1]), strict=True)]
+    rows = [(chunk, level, bucket, pack(own), 0, 0, None, None)
+            for chunk, bucket, own in zip(asked["chunk"].to_pylist(), asked["bucket"].to_pylist(), np.split(answers, ends[:-1]), strict=True)]
     part = often >= model.often
     return table(ANSWERS, rows + [(None, level, None, None, 0, 0, *g) for g in zip(spread[part].view(np.int64).tolist(), gain[part].tolist(), strict=True)])
 
@@ -328,17 +327,21 @@ def text_scores(docs: DataFrame, is_training: str, model: Model = Model(), chunk
 
     def visited(schema: str, level: int, total: tuple[int, int], frequent: np.ndarray, share: tuple[int, int] = (0, 1)) -> DataFrame:
         def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-            arrays.return_memory()
             if not len(chunk):
                 return table(schema, [])
-            found = visit(chunk["payload"][0].as_py(), _answers_of(answers), level, model, n, total, frequent, share)
+            with arrays.reused_memory():
+                found = visit(chunk["payload"][0].as_py(), _answers_of(answers), level, model, n, total, frequent, share)
             return table(schema, found if schema == SCORES else [(b, n, chunk["chunk"][0].as_py(), payload) for b, payload in found])
 
         answers = spark.table(f"{database}.answers").where(F.col("chunk").isNotNull() & (F.col("level") < level)).select("chunk", "level", "bucket", "payload")
         return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
 
     def answered(questions: DataFrame, level: int) -> DataFrame:
-        return questions.groupBy("bucket").applyInArrow(lambda asked: run_answers(level, asked, model) if level else word_answers(asked), ANSWERS)
+        def run(asked: pa.Table) -> pa.Table:
+            with arrays.reused_memory():
+                return run_answers(level, asked, model) if level else word_answers(asked)
+
+        return questions.groupBy("bucket").applyInArrow(run, ANSWERS)
 
     database = scratch_database(spark, "texts")
     try:

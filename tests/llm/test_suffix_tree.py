@@ -2,12 +2,13 @@
 
 import math
 import random
+import resource
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tallyrank.llm import suffix_tree
+from tallyrank.llm import arrays, suffix_tree
 from tallyrank.llm.suffix_tree import STEPS, Model, text_scores
 
 SCHEMA = "doc_id long, text string, row string, train string"
@@ -95,3 +96,20 @@ def test_rows_without_an_id_or_training_texts(spark):
     found = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.score) for r in text_scores(df, "doc_id % 5 != 0").collect())
     assert found == [(0, 3, 0, 0.0), (5, 2, 0, 0.0), (5, 2, 0, 0.0)]
     assert text_scores(df.limit(0), "true").count() == 0
+
+
+def test_short_lived_arrays_reuse_memory():
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    with arrays.reused_memory():
+        for _ in range(100):
+            np.ones(1 << 18)
+    pages = (8 << 18) // resource.getpagesize()
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before < 10 * pages
+
+
+@pytest.mark.parametrize("top", [0, 2**62])
+def test_items_grouped_by_short_and_long_keys(top):
+    keys, items = np.array([7, 3, top + 9, 3, 7, 3]), np.array([0, 2, 3, 5, 8, 9])
+    found = arrays.grouped(keys, items)
+    assert [f.tolist() for f in found] == [[3, 7, top + 9], [2, 5, 9, 0, 8, 3], [0, 3, 5], [3, 2, 1]]
+    assert [len(f) for f in arrays.grouped(keys[:0], items[:0])] == [0, 0, 0, 0]
